@@ -103,11 +103,15 @@ def prior_period_join(df: DataFrame, keys: Sequence[str], period: str,
                       values: Sequence[str], step: int = 1, prefix: str = "previous_") -> DataFrame:
     """Left self-join each row to the row of exactly ``period - step`` for the same keys.
 
-    A gap period gives NULL, where a plain ``lag`` would reach further back.
+    Keys match NULL-safely (a NULL key is a group of its own). A gap period gives
+    NULL, where a plain ``lag`` would reach further back.
     """
-    prev = df.select(*[F.col(k) for k in keys], (F.col(period) + step).alias(period),
+    prev = df.select(*[F.col(k).alias(f"_pk_{k}") for k in keys], (F.col(period) + step).alias("_pp"),
                      *[F.col(v).alias(prefix + v) for v in values])
-    return df.join(prev, [*keys, period], "left")
+    cond = F.col(period) == F.col("_pp")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_pk_{k}"))
+    return df.join(prev, cond, "left").drop("_pp", *[f"_pk_{k}" for k in keys])
 
 
 def full_outer_compare(left: DataFrame, right: DataFrame, key: str,
