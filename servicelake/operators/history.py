@@ -27,7 +27,8 @@ OPEN_END = "9999-12-31 23:59:59"
 def scd_id(keys: Sequence[str], valid_from: Column | str) -> Column:
     """Version id: a hash of the key columns and the version start."""
     vf = F.col(valid_from) if isinstance(valid_from, str) else valid_from
-    parts = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys] + [vf.cast("string")]
+    parts = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys] + [
+        F.date_format(vf, "yyyy-MM-dd HH:mm:ss.SSSSSS")]
     return F.md5(F.concat_ws("|", *parts))
 
 

@@ -44,17 +44,21 @@ def with_version_order(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return rows.join(batches, "batch_id", "inner").withColumn("change_ts", change_time())
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str], keep: Sequence[str],
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str], keep: Sequence[str],
                    keep_order: bool = False) -> DataFrame:
-    """Newest row per non-NULL ``key`` by ``order`` (greatest wins), as columns ``keep``.
+    """Newest row per non-NULL ``key`` (one column or several) by ``order`` (greatest wins).
 
-    Remaining ties are broken by the other kept columns, so the result is deterministic.
-    With ``keep_order`` the ranking columns are returned too.
+    Output columns are ``keep``; remaining ties are broken by the other kept columns, so
+    the result is deterministic. With ``keep_order`` the ranking columns are returned too.
     """
-    rest = [c for c in keep if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in keep if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in list(order) + rest]).alias("_v")
-    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_v"))
-    cols = [F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in keep]
+    present = None
+    for k in keys:
+        present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
+    best = df.where(present).groupBy(*keys).agg(F.max(packed).alias("_v"))
+    cols = [F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in keep]
     if keep_order:
         cols += [F.col(f"_v.{c}").alias(c) for c in order if c not in keep]
     return best.select(*cols)
