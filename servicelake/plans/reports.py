@@ -22,7 +22,7 @@ STALE_DAYS = 90
 LAT_RANGE = (41.6, 42.1)
 LON_RANGE = (-87.95, -87.5)
 QUANTILE_ACCURACY = 10000     # percentile_approx rank error about n / accuracy
-DISTINCT_RSD = 0.01           # relative standard deviation of the distinct-count sketch
+DISTINCT_RSD = 0.004          # sketch error; a 5% miss on any one group is then a >10-sigma event
 HEAVY_SHARE = 0.0015          # reported pairs carry at least this share of addressed requests
 
 _MICROS_PER_DAY = 86_400_000_000.0
