@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from servicelake.functions.casts import to_timestamp
 from servicelake.functions.text import blank_to_null, trim_spaces
-from servicelake.operators.versions import batch_order
 from servicelake.schema import RAW_COLUMNS, RAW_SCHEMA
 from servicelake.sources.tables import read_raw
 

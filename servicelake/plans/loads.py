@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from servicelake.operators.incremental import (
-    changed_rows_filter, merge_upsert, read_mark, watermark_advance, watermark_filter,
+    changed_rows_filter, merge_upsert, read_mark, watermark_advance,
 )
 from servicelake.operators.versions import VERSION_ORDER, change_time, with_version_order
 from servicelake.plans.staging import stage_requests

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from servicelake.functions.numeric import round_half_away
-from servicelake.operators.relational import prior_period_join, range_or_null
-from servicelake.plans.analyses import NEW_MAP, OLD_MAP, SHIFT_YEARS, calendar_years, ward_volumes
+from servicelake.operators.relational import prior_period_join
+from servicelake.plans.analyses import NEW_MAP, OLD_MAP, SHIFT_YEARS, ward_volumes
 from servicelake.plans.warehouse import Warehouse, seed_versions, warehouse_sql
 
 BACKLOG_FIRST_DAY = "2018-01-01"

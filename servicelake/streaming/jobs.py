@@ -17,21 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from servicelake.operators.history import HISTORY_COLUMNS, scd_id
 from servicelake.operators.incremental import merge_upsert
 from servicelake.operators.repeats import repeat_flags
-from servicelake.operators.versions import VERSION_ORDER, latest_per_key, with_version_order
-from servicelake.plans.ingest import enforce_gate, ingest_gate_of
-from servicelake.plans.quality import quality_report_of, staging_row_rules
+from servicelake.operators.versions import VERSION_ORDER, with_version_order
+from servicelake.plans.quality import staging_row_rules
 from servicelake.plans.staging import stage_requests
-from servicelake.plans.warehouse import (
-    LOCATION_ORDER, SERVICE_TYPE_ATTRIBUTES, Warehouse, dim_date, dim_ward, fact_from_current, ward_history,
-    warehouse_sql,
-)
-from servicelake.operators.numbering import asc_nulls_last, number_rows
-from servicelake.schema import FACT_COLUMNS, LOCATION_ATTRIBUTES, RAW_SCHEMA, REQUEST_HISTORY_COLUMNS, STAGE_COLUMNS
+from servicelake.plans.warehouse import warehouse_sql
+from servicelake.schema import RAW_SCHEMA, STAGE_COLUMNS
 from servicelake.session import scratch_path
-from servicelake.sources.tables import read_raw, read_seed
+from servicelake.sources.tables import read_raw
 from servicelake.streaming.state import EpochState
 
 FILES_PER_TRIGGER = 2000  # landed files per micro-batch
