@@ -18,7 +18,7 @@ from servicelake.operators.versions import batch_order, latest_per_key
 from servicelake.plans.histories import request_history_of
 from servicelake.plans.ingest import enforce_gate, ingest_gate_of
 from servicelake.plans.loads import DATASET, extract_records, feed_run_time
-from servicelake.plans.quality import quality_report_of
+from servicelake.plans.quality import quality_failures_of, quality_report_of, write_quarantine
 from servicelake.plans.staging import stage_requests, staging_expressions
 from servicelake.plans.warehouse import (
     Warehouse, current_rows, dim_ward, fact_from_current, warehouse_sql,
@@ -54,15 +54,15 @@ def _publish(df: DataFrame, path: str) -> DataFrame:
 def build_warehouse(wh: Warehouse, out_dir: str) -> BuildResult:
     """Publish every warehouse relation below ``out_dir``, then run the checks last.
 
-    When an error-severity rule fails the build is reported as failed; the relations
-    stay published either way.
+    Staging rows failing a row rule are also written to ``quarantine``, partitioned by
+    batch. When an error-severity rule fails the build is reported as failed; the
+    relations stay published either way.
     """
     spark = wh.spark
     out = out_dir.rstrip("/")
     t: dict[str, DataFrame] = {}
     t["stg_requests"] = _publish(wh.stg, f"{out}/stg_requests")
-    stored = Warehouse(wh.raw, wh.seed)
-    stored.__dict__["stg"] = t["stg_requests"]
+    stored = wh.with_staging(t["stg_requests"])
     t["dim_date"] = _publish(stored.dim_date, f"{out}/dim_date")
     t["dim_location"] = _publish(stored.dim_location, f"{out}/dim_location")
     t["dim_service_type"] = _publish(stored.dim_service_type, f"{out}/dim_service_type")
@@ -75,6 +75,7 @@ def build_warehouse(wh: Warehouse, out_dir: str) -> BuildResult:
     report = quality_report_of(stored, stg=t["stg_requests"], fact=t["fact_requests"],
                                dims={k: t[k] for k in ("dim_ward", "dim_service_type", "dim_location", "dim_date")})
     t["quality_report"] = _publish(report, f"{out}/quality_report")
+    write_quarantine(quality_failures_of(t["stg_requests"]), f"{out}/quarantine")
     counts = spark.createDataFrame([(name, t[name].count()) for name in RELATIONS], "relation string, row_count bigint")
     failed = t["quality_report"].where(F.col("status") == "fail").limit(1).count() > 0
     return BuildResult(out, counts, t["quality_report"], failed)

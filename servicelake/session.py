@@ -35,9 +35,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
+    """Cut lineage with a reliable checkpoint in the shared folder.
+
+    The rows are persisted while the checkpoint is written, so they are computed once
+    (writing a checkpoint otherwise recomputes its input after the first pass).
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

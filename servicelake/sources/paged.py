@@ -1,0 +1,105 @@
+"""A Python data source that pages through a record endpoint in parallel.
+
+The endpoint is split into slices (one ``InputPartition`` each); every slice is
+paged on an executor, ``page_size`` records at a time in a total order, until
+an empty or short page. The fetch function is injected, so the same reader
+serves a live endpoint or, as here, a stored feed table.
+
+``stored_feed_source`` builds the source over a Parquet feed laid out like
+``api_feed`` (``record_id``, ``page_no``, ``payload``): each served page is a
+slice, read with a filter on ``page_no`` and ordered by ``record_id``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+PAGE_SIZE = 50_000
+FEED_SCHEMA = "record_id bigint, page_no int, payload string"
+
+# fetch(slice, offset, limit) -> records of the slice in a total order, at most ``limit``
+Fetch = Callable[[dict, int, int], Sequence[tuple]]
+
+
+def page_through(fetch: Fetch, part: dict, page_size: int) -> Iterator[Sequence[tuple]]:
+    """Yield pages of one slice until an empty or short page."""
+    offset = 0
+    while True:
+        page = fetch(part, offset, page_size)
+        if page:
+            yield page
+        if len(page) < page_size:
+            return
+        offset += page_size
+
+
+class _SlicePartition(InputPartition):
+    def __init__(self, part: dict):
+        super().__init__(part)
+        self.part = part
+
+
+def make_paged_source(name: str, fetch: Fetch, slices: Callable[[dict], list[dict]],
+                      schema: str = FEED_SCHEMA) -> type[DataSource]:
+    """A ``DataSource`` class named ``name`` reading ``slices(options)`` with ``fetch``."""
+
+    class _Reader(DataSourceReader):
+        def __init__(self, options: dict):
+            self.options = options
+            self.page_size = int(options.get("page_size", PAGE_SIZE))
+
+        def partitions(self):
+            return [_SlicePartition(s) for s in slices(self.options)]
+
+        def read(self, partition):
+            for page in page_through(fetch, partition.part, self.page_size):
+                yield from page
+
+    class _Source(DataSource):
+        @classmethod
+        def name(cls):
+            return name
+
+        def schema(self):
+            return schema
+
+        def reader(self, schema):
+            return _Reader(dict(self.options))
+
+    return _Source
+
+
+def _stored_pages(options: dict) -> list[dict]:
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    pages = pq.read_table(options["path"], columns=["page_no"]).column("page_no")
+    return [{"path": options["path"], "page_no": int(p)} for p in pc.unique(pages).to_pylist() if p is not None]
+
+
+def _stored_fetch(part: dict, offset: int, limit: int) -> list[tuple]:
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(part["path"], columns=["record_id", "page_no", "payload"],
+                          filters=[("page_no", "=", part["page_no"])]).sort_by("record_id")
+    return list(zip(*[table.column(c).to_pylist() for c in ("record_id", "page_no", "payload")]))[offset:offset + limit]
+
+
+StoredFeedSource = make_paged_source("stored_feed", _stored_fetch, _stored_pages)
+
+
+def stored_feed_source(spark: SparkSession, path: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The stored feed read through the paged reader: one partition per served page."""
+    spark.dataSource.register(StoredFeedSource)
+    return spark.read.format("stored_feed").option("path", path).option("page_size", str(page_size)).load()
+
+
+def paged_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record the endpoint serves, fetched page by page in parallel."""
+    return stored_feed_source(spark, f"{data_dir.rstrip('/')}/api_feed.parquet")
+
+
+PAGED_SOURCE_SCAN_SQL = "SELECT record_id, page_no, payload FROM api_feed"

@@ -1,0 +1,29 @@
+"""The paged reader: fetch counts per slice and an exact round trip of a stored feed."""
+
+from __future__ import annotations
+
+import os
+
+from servicelake.sources.paged import page_through, stored_feed_source
+
+
+def test_paging_stops_at_an_empty_or_short_page():
+    for size, fetches in ((0, 1), (3, 2), (4, 3)):
+        rows = [(i,) for i in range(size)]
+        calls = []
+
+        def fetch(part, offset, limit):
+            calls.append(offset)
+            return rows[offset:offset + limit]
+
+        got = [r for page in page_through(fetch, {}, 2) for r in page]
+        assert got == rows
+        assert len(calls) == fetches
+
+
+def test_stored_feed_round_trip(spark, data_root):
+    path = os.path.join(data_root, "odd", "api_feed.parquet")
+    got = stored_feed_source(spark, path, page_size=7)
+    want = spark.read.parquet(path).select("record_id", "page_no", "payload")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
