@@ -14,6 +14,7 @@ from servicelake.operators.quality import (
     unique_failures,
 )
 from servicelake.plans.warehouse import Warehouse, warehouse_sql
+from servicelake.session import freeze
 
 LATITUDE = (41.6, 42.1)
 LONGITUDE = (-87.95, -87.5)
@@ -58,7 +59,10 @@ def quality_report_of(wh: Warehouse, stg: DataFrame | None = None, fact: DataFra
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_report_of(Warehouse.from_dir(spark, data_dir))
+    """The report over relations built from the tables; the fact, read by seven rules, is
+    checkpointed once so the rule branches scan it instead of recomputing it."""
+    wh = Warehouse.from_dir(spark, data_dir)
+    return quality_report_of(wh, fact=freeze(wh.fact))
 
 
 def _as_text(c: Column, kind: str) -> Column:

@@ -90,3 +90,35 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     body = F.regexp_replace(F.col("value"), "\r?\n$", "")
     lines = text.select("file_name", F.posexplode(F.split(body, "\r?\n")).alias("_pos", "line"))
     return lines.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
+# DuckDB statements of the same scan, with the same field grammar, for tests.
+_CSV_LINES_SQL = f"""
+WITH h AS (SELECT file_name, list_transform(string_split(line, ','), lambda x: lower(trim(x))) AS hdr
+           FROM bulk_csv WHERE line_no = 1),
+d AS (SELECT l.file_name, l.line_no, l.line, h.hdr,
+             CASE WHEN l.line = '' THEN NULL ELSE regexp_extract_all(',' || l.line, '{_TOKEN}', 1) END AS flds,
+             regexp_full_match(l.line, '{_FIELD}(?:,{_FIELD})*') AS ok
+      FROM bulk_csv l LEFT JOIN h ON h.file_name = l.file_name WHERE l.line_no > 1),
+c AS (SELECT *, CASE WHEN line = '' THEN 'empty'
+                     WHEN NOT ok AND regexp_full_match(line, '(?:{_FIELD},)*"(?:[^"]|"")*') THEN 'unterminated_quote'
+                     WHEN NOT ok OR len(flds) <> len(hdr) THEN 'field_count' END AS reason FROM d)
+"""
+
+
+def _csv_value(c: str) -> str:
+    raw = f"flds[list_position(hdr, '{c}')]"
+    v = (f"CASE WHEN {raw} = '' THEN NULL WHEN starts_with({raw}, '\"') "
+         f"THEN replace({raw}[2:-2], '\"\"', '\"') ELSE {raw} END")
+    if c in TIMESTAMP_FIELDS:
+        v = (f"CASE WHEN regexp_full_match({v}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} [AP]M') "
+             f"THEN strftime(strptime({v}, '%m/%d/%Y %I:%M:%S %p'), '%Y-%m-%d %H:%M:%S') ELSE {v} END")
+    return f"{v} AS {c}"
+
+
+CSV_TOLERANT_SCAN_SQL = (_CSV_LINES_SQL + "SELECT file_name, line_no, " + ", ".join(_csv_value(c) for c in RAW_COLUMNS)
+                         + " FROM c WHERE reason IS NULL")
+
+CSV_REJECTS_SQL = (_CSV_LINES_SQL + "SELECT file_name, line_no, reason, "
+                   "CASE WHEN reason = 'field_count' THEN CAST(len(flds) AS BIGINT) END AS field_count, "
+                   "CAST(len(hdr) AS BIGINT) AS header_fields FROM c WHERE reason IS NOT NULL")
