@@ -57,3 +57,15 @@ def test_bulk_backfill_lands_each_file_as_a_batch(spark, data_root):
     assert {r["file_name"] for r in manifest.collect()} == files
     fact = build.table("fact_requests")
     assert fact.groupBy("sr_number").count().where("count > 1").count() == 0
+
+
+def test_analyses_over_a_published_build_match_the_raw_tables(spark, data_root):
+    from servicelake.plans import analyses, reports
+
+    d = os.path.join(data_root, "odd")
+    build = build_warehouse(Warehouse.from_dir(spark, d), tempfile.mkdtemp(prefix="build-pub-"))
+    published = Warehouse.from_published(spark, build.location, d)
+    fresh = Warehouse.from_dir(spark, d)
+    for q in (analyses.repeat_request_ratio_of, analyses.boundary_volume_shift_of,
+              analyses.resolution_median_yoy_of, reports.monthly_ward_volume_of):
+        assert _same(q(published), q(fresh)), q.__name__
