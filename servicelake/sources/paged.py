@@ -12,8 +12,10 @@ slice, read with a filter on ``page_no`` and ordered by ``record_id``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -91,8 +93,14 @@ def _stored_fetch(part: dict, offset: int, limit: int) -> list[tuple]:
 StoredFeedSource = make_paged_source("stored_feed", _stored_fetch, _stored_pages)
 
 
+def _ship_by_value() -> None:
+    """Pickle this module's reader code by value, so Python workers need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def stored_feed_source(spark: SparkSession, path: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The stored feed read through the paged reader: one partition per served page."""
+    _ship_by_value()
     spark.dataSource.register(StoredFeedSource)
     return spark.read.format("stored_feed").option("path", path).option("page_size", str(page_size)).load()
 
