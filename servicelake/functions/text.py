@@ -6,8 +6,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, functions as F
 
-# Leading or trailing Unicode space separators (U+0020, U+00A0, U+2003, ...); tabs are kept.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# The Unicode space separators (general category Zs): U+0020, U+00A0, U+1680, U+2000-U+200A,
+# U+202F, U+205F, U+3000. Trimming strips these from both ends; tabs and other controls stay.
+SPACE_SEPARATORS = ("\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+                    "\u2008\u2009\u200a\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -16,7 +18,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_spaces(c: Column | str) -> Column:
     """Strip leading and trailing Unicode space separators, not tabs."""
-    return F.regexp_replace(_col(c).cast("string"), _EDGE_SPACES, "")
+    return F.btrim(_col(c).cast("string"), F.lit(SPACE_SEPARATORS))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -22,9 +22,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as a few large files scans in a few tasks, and the per-row cleaning
+    that follows would run in those tasks only. Large tables of many files already scan
+    in at least as many partitions as cores, and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only raw request table, aligned by name to the declared all-text schema."""
-    df = read_table(spark, data_dir, "raw_requests")
+    df = spread_scan(read_table(spark, data_dir, "raw_requests"))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
