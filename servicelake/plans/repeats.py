@@ -35,7 +35,7 @@ def top_repeat_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_REPEAT_ADDRESSES_SQL = warehouse_sql(REPEAT_POPULATION_CTE.lstrip("\n") + """
 , per_addr AS (SELECT sr_type, street_address, count(*) AS requests,
-                      CAST(sum(CAST(is_repeat AS INTEGER)) AS BIGINT) AS repeats FROM verdict GROUP BY 1, 2)
+                      CAST(sum(CAST(is_repeat AS INTEGER)) AS BIGINT) AS repeats FROM repeat_rows GROUP BY 1, 2)
 SELECT sr_type, rank, street_address, requests, repeats FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY sr_type ORDER BY repeats DESC, street_address ASC) AS INTEGER) AS rank
   FROM per_addr) WHERE rank <= 10
@@ -54,7 +54,7 @@ def repeat_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
 REPEAT_SESSIONS_SQL = warehouse_sql(REPEAT_POPULATION_CTE.lstrip("\n") + """
 , s AS (SELECT *, sum(CASE WHEN is_repeat THEN 0 ELSE 1 END) OVER (
           PARTITION BY sr_type, street_address ORDER BY created_date, sr_number ROWS UNBOUNDED PRECEDING) AS sid
-        FROM verdict)
+        FROM repeat_rows)
 SELECT sr_type, street_address, min(created_date) AS session_start, max(created_date) AS session_end,
        count(*) AS requests
 FROM s GROUP BY sr_type, street_address, sid
@@ -100,5 +100,5 @@ SELECT sr_type, count(*) FILTER (WHERE is_duplicate AND is_repeat) AS both,
        count(*) FILTER (WHERE is_duplicate AND NOT is_repeat) AS flag_only,
        count(*) FILTER (WHERE NOT is_duplicate AND is_repeat) AS repeat_only,
        count(*) FILTER (WHERE NOT is_duplicate AND NOT is_repeat) AS neither
-FROM verdict GROUP BY sr_type
+FROM repeat_rows GROUP BY sr_type
 """)
