@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from servicelake.schema import RAW_COLUMNS
-from servicelake.sources.tables import read_table
+from servicelake.sources.tables import read_table, spread_scan
 
 # One CSV field: a double-quoted field ("" stands for a quote) or an unquoted field.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
@@ -69,7 +69,7 @@ def _unquote_expr(f: Column) -> Column:
 
 
 def csv_tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_tolerant_scan_of(read_table(spark, data_dir, "bulk_csv"))
+    return csv_tolerant_scan_of(spread_scan(read_table(spark, data_dir, "bulk_csv")))
 
 
 def csv_rejects_of(lines: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def csv_rejects_of(lines: DataFrame) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_rejects_of(read_table(spark, data_dir, "bulk_csv"))
+    return csv_rejects_of(spread_scan(read_table(spark, data_dir, "bulk_csv")))
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from servicelake.functions.text import trim_spaces
 from servicelake.schema import RAW_COLUMNS
-from servicelake.sources.tables import read_table
+from servicelake.sources.tables import read_table, spread_scan
 
 
 def parsed(payload: Column | str = "payload") -> Column:
@@ -32,7 +32,7 @@ def json_records_scan_of(feed: DataFrame) -> DataFrame:
 
 
 def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_records_scan_of(read_table(spark, data_dir, "api_feed"))
+    return json_records_scan_of(spread_scan(read_table(spark, data_dir, "api_feed")))
 
 
 def quarantine_reason() -> Column:
@@ -52,7 +52,7 @@ def feed_quarantine_of(feed: DataFrame) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_quarantine_of(read_table(spark, data_dir, "api_feed"))
+    return feed_quarantine_of(spread_scan(read_table(spark, data_dir, "api_feed")))
 
 
 def schema_drift_report_of(feed: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def schema_drift_report_of(feed: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema_drift_report_of(read_table(spark, data_dir, "api_feed"))
+    return schema_drift_report_of(spread_scan(read_table(spark, data_dir, "api_feed")))
 
 
 JSON_RECORDS_SCAN_SQL = ("SELECT record_id, "
