@@ -48,3 +48,21 @@ def hour_boundary_diff(start: Column | str, end: Column | str) -> Column:
 def day_boundary_diff(start: Column | str, end: Column | str) -> Column:
     """Count of midnights crossed from start to end (1 Mar 23:59 -> 4 Mar 00:01 is 3)."""
     return F.datediff(_col(end), _col(start))
+
+
+def ntz_text(ts: Column | str, fraction: bool = False) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' of a timestamp_ntz (with ``fraction``, '.ffffff' appended).
+
+    Built from the value's own text: ``date_format`` goes through the session time
+    zone and would shift wall-clock times that fall in a daylight-saving gap there.
+    """
+    s = _col(ts).cast("string")
+    base = F.substring(s, 1, 19)
+    if not fraction:
+        return base
+    return F.concat(base, F.lit("."), F.rpad(F.regexp_extract(s, r"\.(\d+)$", 1), 6, "0"))
+
+
+def ntz_month(ts: Column | str) -> Column:
+    """'YYYY-MM' of a timestamp_ntz, without going through a time zone."""
+    return F.substring(_col(ts).cast("string"), 1, 7)

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from servicelake.functions.dates import ntz_text
+
 HISTORY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
 OPEN_END = "9999-12-31 23:59:59"
 
@@ -27,8 +29,7 @@ OPEN_END = "9999-12-31 23:59:59"
 def scd_id(keys: Sequence[str], valid_from: Column | str) -> Column:
     """Version id: a hash of the key columns and the version start."""
     vf = F.col(valid_from) if isinstance(valid_from, str) else valid_from
-    parts = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys] + [
-        F.date_format(vf, "yyyy-MM-dd HH:mm:ss.SSSSSS")]
+    parts = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys] + [ntz_text(vf, fraction=True)]
     return F.md5(F.concat_ws("|", *parts))
 
 

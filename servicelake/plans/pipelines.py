@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from servicelake.functions.dates import ntz_text
 from servicelake.operators.incremental import read_mark, watermark_advance
 from servicelake.operators.versions import batch_order, latest_per_key
 from servicelake.plans.histories import request_history_of
@@ -196,7 +197,7 @@ def bulk_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_text(c: str, col):
     if c in ("closed_date", "last_modified_date"):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+        return ntz_text(col)
     return col.cast("string")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from servicelake.functions.dates import ntz_text
 from servicelake.operators.quality import (
     WARN, RowRule, expression, not_null, relationship_failures, row_rule_failures, union_report,
     unique_failures,
@@ -67,7 +68,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_text(c: Column, kind: str) -> Column:
     if kind == "timestamp":
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return ntz_text(c)
     return c.cast("string")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from servicelake.functions.dates import ntz_month
 from servicelake.functions.numeric import round_half_away
 from servicelake.operators.relational import prior_period_join
 from servicelake.plans.analyses import NEW_MAP, OLD_MAP, SHIFT_YEARS, ward_volumes
@@ -129,7 +130,7 @@ FROM cur GROUP BY 1, 2
 def monthly_ward_volume_of(wh: Warehouse) -> DataFrame:
     rows = wh.fact.where(F.col("ward_map_key").isNotNull()).join(
         wh.dim_ward.select("ward_map_key", "ward_id", "map_version"), "ward_map_key")
-    return rows.groupBy(F.date_format("created_date", "yyyy-MM").alias("month"), "map_version", "ward_id").agg(
+    return rows.groupBy(ntz_month("created_date").alias("month"), "map_version", "ward_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count("closed_date").alias("closed_requests"),
         F.median(F.when(F.col("closed_date").isNotNull(), F.col("resolution_time_days"))).alias("median_resolution_days"))
@@ -215,10 +216,10 @@ SELECT year, community_area_id, rank, median_days, requests FROM (
 def department_monthly_workload_of(wh: Warehouse) -> DataFrame:
     cur = wh.current
     days = micros_between("created_date", "closed_date") / F.lit(_MICROS_PER_DAY)
-    created = cur.select("owner_department", F.date_format("created_date", "yyyy-MM").alias("month"),
+    created = cur.select("owner_department", ntz_month("created_date").alias("month"),
                          F.lit(1).alias("c"), F.lit(0).alias("k"), F.lit(None).cast("double").alias("d"))
     closed = cur.where(F.col("closed_date").isNotNull()).select(
-        "owner_department", F.date_format("closed_date", "yyyy-MM").alias("month"),
+        "owner_department", ntz_month("closed_date").alias("month"),
         F.lit(0).alias("c"), F.lit(1).alias("k"), days.alias("d"))
     return created.unionByName(closed).groupBy("owner_department", "month").agg(
         F.sum("c").cast("long").alias("created_requests"), F.sum("k").cast("long").alias("closed_requests"),

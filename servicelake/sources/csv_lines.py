@@ -20,6 +20,7 @@ _UNTERMINATED = rf'^(?:{_FIELD},)*"(?:[^"]|"")*$'
 _TOKEN = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
 # Export timestamps such as 01/03/2017 04:41:17 AM.
 _US_TIMESTAMP = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
+_US_TIMESTAMP_PARTS = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AP])M$"
 TIMESTAMP_FIELDS = ("created_date", "last_modified_date", "closed_date")
 
 
@@ -29,9 +30,15 @@ def split_fields(line: Column) -> Column:
 
 
 def iso_timestamp_text(c: Column) -> Column:
-    """'MM/DD/YYYY hh:mm:ss AM' text to 'YYYY-MM-DD HH:MM:SS'; other text is kept."""
-    parsed = F.to_timestamp_ntz(c, F.lit("MM/dd/yyyy hh:mm:ss a"))
-    return F.when(c.rlike(_US_TIMESTAMP), F.date_format(parsed, "yyyy-MM-dd HH:mm:ss")).otherwise(c)
+    """'MM/DD/YYYY hh:mm:ss AM' text to 'YYYY-MM-DD HH:MM:SS' (12 AM is hour 0); other text is kept.
+
+    Rearranged as text, so no time zone is involved.
+    """
+    part = lambda i: F.regexp_extract(c, _US_TIMESTAMP_PARTS, i)
+    hour = part(4).cast("int") % 12 + F.when(part(7) == "P", 12).otherwise(0)
+    iso = F.concat(part(3), F.lit("-"), part(1), F.lit("-"), part(2), F.lit(" "),
+                   F.lpad(hour.cast("string"), 2, "0"), F.lit(":"), part(5), F.lit(":"), part(6))
+    return F.when(c.rlike(_US_TIMESTAMP), iso).otherwise(c)
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:

@@ -161,7 +161,9 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
     so the dedup state keeps every (hour, type, request) seen.
     """
     stg = stage_requests(stream).where(F.col("sr_number").isNotNull())
-    keyed = stg.select(F.date_trunc("hour", "created_date").alias("window_start"), "sr_type", "sr_number")
+    c = F.col("created_date")
+    hour = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+    keyed = stg.select(hour.alias("window_start"), "sr_type", "sr_number")
     return keyed.dropDuplicates(["window_start", "sr_type", "sr_number"]).groupBy("window_start", "sr_type") \
         .agg(F.count(F.lit(1)).alias("requests"))
 

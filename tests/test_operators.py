@@ -171,3 +171,18 @@ def test_components_against_union_find(spark):
     v = spark.createDataFrame([(n,) for n in names], "v string")
     got = dict(connected_components(v, e).collect())
     assert got == want
+
+
+def test_timestamp_text_ignores_the_session_time_zone(spark):
+    from servicelake.functions.dates import ntz_month, ntz_text
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        # 02:23 on 2018-03-11 does not exist on Chicago clocks (the spring-forward gap)
+        df = spark.createDataFrame([("2018-03-11 02:23:06.12",)], "s string").select(
+            F.col("s").cast("timestamp_ntz").alias("t"))
+        row = df.select(ntz_text("t").alias("a"), ntz_text("t", fraction=True).alias("b"), ntz_month("t").alias("m")).first()
+        assert (row["a"], row["b"], row["m"]) == ("2018-03-11 02:23:06", "2018-03-11 02:23:06.120000", "2018-03")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
