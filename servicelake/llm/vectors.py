@@ -50,6 +50,20 @@ def _units(column: pa.Array) -> np.ndarray:
         column.offsets[0].as_py():column.offsets[-1].as_py()].reshape(len(column), -1)
 
 
+def _unit_vectors(batches):
+    """Scale vectors to length 1; those without a direction, or with parts that are no finite numbers, go."""
+    for batch in batches:
+        units = []
+        for row in batch.column(2):
+            v = row.values.to_numpy(zero_copy_only=False)  # nulls become nan
+            largest = np.abs(v).max()
+            v = v / largest if 0 < largest < np.inf else None
+            units.append(None if v is None else v / np.sqrt(v @ v) + 0.0)
+        unit = pa.array(units, pa.list_(pa.float64()))
+        keep = unit.is_valid()
+        yield pa.record_batch([batch.column(0).filter(keep), batch.column(1).filter(keep), unit.filter(keep)], names=["vec_id", "label", "unit"])
+
+
 def _assign(centres):
     def run(batches):
         for batch in batches:
@@ -124,12 +138,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``vec_id`` is unique."""
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("v"))
-    largest = F.array_max(F.transform("v", F.abs))
-    sound = (F.col("label").isNotNull() & (F.size("v") > 0) & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-             & (largest > 0))
-    scaled = rows.where(sound).withColumn("v", F.transform("v", lambda x: F.try_divide(x, largest)))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    units = scaled.select("vec_id", "label", F.transform("v", lambda x: F.try_divide(x, norm) + 0.0).alias("unit"))
+    units = rows.where("label IS NOT NULL AND size(v) > 0").mapInArrow(
+        _unit_vectors, f"vec_id long, label {rows.schema['label'].dataType.simpleString()}, unit array<double>")
     length = units.groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     if not length:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
