@@ -6,9 +6,9 @@ documents meet. Pairs that meet are pruned by size, by the places of the shared
 the classes of the n-grams that remain, and then compared in full, once.
 
 Documents with equal sets are represented by one. Groups of near copies would meet in all
-pairs: each is first compared with one leader per n-gram, for some leaders in turn, and only
-documents that are still in different components meet directly. So no link between components
-is missed, and pairs whose link would change nothing are not made.
+pairs: each is first compared with the leader that most of its n-grams name, in some rounds, and
+only documents that are still in different components meet directly. So no link between
+components is missed, and pairs whose link would change nothing are not made.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ BLOCK = 2 << 20
 COUNTERS = 1 << 19   # frequencies are kept per hash class; the table's size does not depend on the data
 SLICES = 32
 CLASSES = 16         # classes by which the remaining n-grams of two sets are compared
-LEADERS = 2          # rounds in which documents are compared with one leader per n-gram
+LEADERS = 2          # rounds in which documents are compared with one leader each
 
 _BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LETTER = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -155,11 +155,19 @@ def _verify(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int
     """Keep the pairs (a, b) whose sets are similar."""
     side = lambda k: profiles.select(F.col("doc_id").alias(k), F.col("size").alias(f"size_{k}"), F.col("classes").alias(f"classes_{k}"))
     most = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    ends = ["a", "b", "component_a", "component_b"]
     close = pairs.join(side("a"), "a").join(side("b"), "b").where(most >= _needed(F.col("size_a"), F.col("size_b"), percent))
     full = lambda k: sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (close.select("a", "b", "size_a", "size_b").join(full("a"), "a").join(full("b"), "b")
-            .where(100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)).select("a", "b"))
+    return (close.select(*ends, "size_a", "size_b").join(full("a"), "a").join(full("b"), "b")
+            .where(100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)).select(*ends))
+
+
+def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the components that ``links`` connect; only those take part in the search."""
+    edges = store(links.select(F.col("component_a").alias("src"), F.col("component_b").alias("dst")).distinct(), "shingle-links")
+    merged = connected_components(edges.select(F.col("src").alias("v")).union(edges.select("dst")), edges).toDF("component", "merged")
+    return store(components.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component")), "shingle-components")
 
 
 def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -185,20 +193,23 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     sets = store(text.join(met, "doc_id", "left_semi").mapInArrow(_full_sets(words), "doc_id long, shingles array<long>"), "shingle-sets")
 
     components = met.select("doc_id", F.col("doc_id").alias("component"))
-    links = None
+    post = F.struct("doc_id", "size", "place", "component")
     for turn in range(LEADERS + 1):
         placed = posts.join(components, "doc_id")
-        post = F.struct("doc_id", "size", "place", "component")
         mixed = placed.groupBy("shingle").agg(F.min_by(post, F.xxhash64("doc_id", F.lit(turn))).alias("y"),
                                               F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         if turn == LEADERS:  # all that are still apart
             mixed = placed.join(mixed.select("shingle"), "shingle", "left_semi").select("shingle", post.alias("y"))
-        pairs = (placed.select("shingle", post.alias("x")).join(mixed, "shingle")
-                 .where(F.col("x.component") != F.col("y.component")).where(_may_link(percent))
-                 .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
-        found = store(_verify(pairs, profiles, sets, percent), "shingle-links")
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(met.select(F.col("doc_id").alias("v")), links.toDF("src", "dst")).toDF("doc_id", "component")
+        met_at = (placed.select("shingle", post.alias("x")).join(mixed, "shingle")
+                  .where(F.col("x.component") != F.col("y.component")).where(_may_link(percent)))
+        if turn < LEADERS:
+            votes = met_at.groupBy("x.doc_id", "x.component", F.col("y.doc_id").alias("b"), F.col("y.component").alias("component_b")).count()
+            pairs = votes.groupBy(F.col("doc_id").alias("a"), F.col("component").alias("component_a")).agg(
+                F.max_by(F.struct("b", "component_b"), F.struct("count", "b")).alias("y")).select("a", "component_a", "y.*")
+        else:
+            pairs = met_at.where("x.doc_id < y.doc_id").select(
+                F.col("x.doc_id").alias("a"), F.col("x.component").alias("component_a"), F.col("y.doc_id").alias("b"), F.col("y.component").alias("component_b")).distinct()
+        components = _merge(components, _verify(pairs, profiles, sets, percent))
     return member.join(components.toDF("one", "component"), "one", "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.coalesce("component", "one").alias("component_id"))
 
