@@ -10,13 +10,19 @@ def _col(c: Column | str) -> Column:
 
 
 def round_half_away(x: Column | str, digits: int) -> Column:
-    """Round a double half away from zero by scaling, rounding to 0 places and unscaling.
+    """Round a double half away from zero, judged by its exact binary value.
 
-    Scaling first rounds the binary value (1.005 gives 1.0), where Spark's
-    ``round(x, d)`` rounds the shortest decimal text (1.005 gives 1.01).
+    1.115 is stored as slightly less and gives 1.11, where Spark's ``round(x, d)`` rounds the
+    shortest decimal text. Scaling can itself round up to a tie; the part lost in the product,
+    exact for the two halves of ``x``, then tells on which side the value lies.
     """
-    scale = float(10 ** digits)
-    return F.round(_col(x).cast("double") * F.lit(scale), 0) / F.lit(scale)
+    x, scale = _col(x).cast("double"), F.lit(float(10 ** digits))
+    scaled = x * scale
+    high = x * F.lit(134217729.0) - (x * F.lit(134217729.0) - x)  # the upper 26 bits
+    lost = (high * scale - scaled) + (x - high) * scale
+    tie = F.abs(scaled) - F.floor(F.abs(scaled)) == 0.5
+    over = F.when(tie & (lost * F.signum(scaled) < 0), F.signum(scaled)).otherwise(0.0)
+    return (F.round(scaled, 0) - over) / scale
 
 
 def composite_key(left: Column | str, right: Column | str, sep: str = "_") -> Column:

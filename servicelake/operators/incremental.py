@@ -26,11 +26,6 @@ def read_mark(state: DataFrame | None, dataset: str, default: str = DEFAULT_MARK
     return row[0][0] if row and row[0][0] is not None else default
 
 
-def watermark_filter(df: DataFrame, ts: Column, mark: str) -> DataFrame:
-    """Rows strictly after the mark (a literal, so the comparison can be pushed down)."""
-    return df.where(ts > F.lit(mark).cast("timestamp_ntz"))
-
-
 def watermark_advance(state: DataFrame, dataset: str, landed: DataFrame, created_text: str,
                       run_time: Column) -> DataFrame:
     """Upsert the dataset's mark: the landed creation text greatest as a timestamp, and the run time.

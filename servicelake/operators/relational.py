@@ -34,32 +34,8 @@ def filter_present(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(any_present(cols))
 
 
-def equals_in(c: Column | str, values: Sequence) -> Column:
-    """Equality for one value, IN-list for several."""
-    values = list(values)
-    return _col(c) == F.lit(values[0]) if len(values) == 1 else _col(c).isin(values)
-
-
-def range_or_null(c: Column | str, lo, hi) -> Column:
-    """Inclusive bounds that also accept NULL."""
-    x = _col(c)
-    return x.isNull() | x.between(F.lit(lo), F.lit(hi))
-
-
 # ---------------------------------------------------------------- joins
 
-def star_inner_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    """Inner-join ``fact`` to each ``(dimension, key)``; NULL or unmatched keys drop out."""
-    out = fact
-    for dim, key in dims:
-        out = out.join(dim, key, "inner")
-    return out
-
-
-def left_lookup_join(rows: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Left-join dimension attributes on ``key``; unmatched rows are kept with NULLs."""
-    return rows.join(dim, key, "left")
-
 
 def canonical_key(dim: DataFrame, natural: Mapping[str, object], key: str) -> DataFrame:
     """Smallest surrogate ``key`` per coarser natural key, NULLs replaced by sentinels.
@@ -114,40 +90,8 @@ def prior_period_join(df: DataFrame, keys: Sequence[str], period: str,
     return df.join(prev, cond, "left").drop("_pp", *[f"_pk_{k}" for k in keys])
 
 
-def full_outer_compare(left: DataFrame, right: DataFrame, key: str,
-                       fill: Mapping[str, object]) -> DataFrame:
-    """Full outer join on ``key``, merging keys and filling missing columns from ``fill``."""
-    out = left.join(right, key, "full")
-    for c, v in fill.items():
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
-    return out
-
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Concatenate rows by column name, keeping duplicates and NULLs."""
-    return a.unionByName(b)
-
-
 # ---------------------------------------------------------------- aggregates
 
-def grouped_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Exact interpolated median per group, ignoring NULLs (never an approximation)."""
-    return df.groupBy(*keys).agg(F.median(value).alias(name))
-
-
-def flag_ratio_having(df: DataFrame, keys: Sequence[str], flag: str, minimum: int,
-                      total: str = "total", flagged: str = "flagged") -> DataFrame:
-    """Rows and flagged rows per group, for groups of at least ``minimum`` rows."""
-    return (df.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias(total), F.sum(F.col(flag).cast("long")).alias(flagged))
-            .where(F.col(total) >= minimum))
-
-
-def rank_desc_within(df: DataFrame, group: Sequence[str], value: str, name: str = "rank") -> DataFrame:
-    """``1 + number of rows in the group with a strictly greater value``."""
-    w = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
-    return df.withColumn(name, F.rank().over(w))
-
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_name: str = "rank", buckets: int = 64, bucket_on: Sequence[str] = ()) -> DataFrame:
@@ -168,7 +112,3 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 # ---------------------------------------------------------------- ordering
-
-def ordered_page(df: DataFrame, order: Sequence[Column], limit: int, offset: int = 0) -> DataFrame:
-    """One page of a result in a total order (``offset`` rows skipped, ``limit`` kept)."""
-    return df.orderBy(*order).offset(offset).limit(limit)

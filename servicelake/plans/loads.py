@@ -126,6 +126,3 @@ def current_request_state_of(raw: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 
 def current_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_request_state_of(read_raw(spark, data_dir))
-
-
-CURRENT_REQUEST_STATE_SQL = warehouse_sql("SELECT * FROM cur")

@@ -22,7 +22,7 @@ from servicelake.plans.loads import DATASET, extract_records, feed_run_time
 from servicelake.plans.quality import quality_failures_of, quality_report_of, write_quarantine
 from servicelake.plans.staging import stage_requests, staging_expressions
 from servicelake.plans.warehouse import (
-    Warehouse, current_rows, dim_ward, fact_from_current, warehouse_sql,
+    Warehouse, current_rows, dim_ward, fact_from_current,
 )
 from servicelake.session import scratch_path
 from servicelake.sources.csv_lines import csv_rejects_of, csv_tolerant_scan_of
@@ -135,21 +135,6 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.fact
 
 
-_DAILY_BATCH_SQL = ("SELECT *, (SELECT strftime(max(fetched_at), 'api_%Y%m%d_%H%M') FROM api_feed) AS batch_id, "
-                    "(SELECT max(fetched_at) FROM api_feed) AS landed_at FROM (__EXTRACT__)")
-
-
-def _daily_refresh_sql() -> str:
-    from servicelake.plans.loads import API_EXTRACT_SQL
-
-    batch = _DAILY_BATCH_SQL.replace("__EXTRACT__", API_EXTRACT_SQL)
-    raw_all = f"SELECT * FROM raw_requests UNION ALL BY NAME ({batch})"
-    return warehouse_sql("SELECT * FROM fact_requests", raw_source=raw_all)
-
-
-DAILY_REFRESH_SQL = _daily_refresh_sql()
-
-
 # ------------------------------------------------------------------ bulk backfill
 
 def csv_batches(lines: DataFrame, landed_at: str) -> DataFrame:
@@ -228,64 +213,3 @@ def backfill_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ DuckDB statements
-
-def _bulk_backfill_sql() -> str:
-    from servicelake.sources.csv_lines import CSV_TOLERANT_SCAN_SQL
-
-    batches = ("SELECT * EXCLUDE (file_name, line_no), file_name AS batch_id, "
-               "(SELECT date_trunc('second', max(landed_at)) + INTERVAL 1 SECOND FROM raw_requests) AS landed_at "
-               f"FROM ({CSV_TOLERANT_SCAN_SQL})")
-    return warehouse_sql("SELECT * FROM fact_requests",
-                         raw_source=f"SELECT * FROM raw_requests UNION ALL BY NAME ({batches})")
-
-
-BULK_BACKFILL_SQL = _bulk_backfill_sql()
-
-
-def _backfill_conflicts_sql() -> str:
-    from servicelake.sources.csv_lines import CSV_TOLERANT_SCAN_SQL
-
-    return warehouse_sql(f"""
-, csv AS (
-  SELECT * EXCLUDE (_rn) FROM (
-    SELECT nullif(trim(sr_number), '') AS sr_number, upper(trim(status)) AS status,
-           CAST(closed_date AS TIMESTAMP) AS closed_date, CAST(last_modified_date AS TIMESTAMP) AS last_modified_date,
-           CAST(ward AS INTEGER) AS ward_id, CAST(community_area AS INTEGER) AS community_area_id,
-           trim(street_address) AS street_address,
-           row_number() OVER (PARTITION BY nullif(trim(sr_number), '') ORDER BY file_name DESC, line_no DESC) AS _rn
-    FROM ({CSV_TOLERANT_SCAN_SQL})) WHERE _rn = 1 AND sr_number IS NOT NULL),
-pairs AS (
-  SELECT c.sr_number,
-         [struct_pack(f := 'status', r := r.status, c := c.status),
-          struct_pack(f := 'closed_date', r := strftime(r.closed_date, '%Y-%m-%d %H:%M:%S'), c := strftime(c.closed_date, '%Y-%m-%d %H:%M:%S')),
-          struct_pack(f := 'last_modified_date', r := strftime(r.last_modified_date, '%Y-%m-%d %H:%M:%S'), c := strftime(c.last_modified_date, '%Y-%m-%d %H:%M:%S')),
-          struct_pack(f := 'ward_id', r := CAST(r.ward_id AS VARCHAR), c := CAST(c.ward_id AS VARCHAR)),
-          struct_pack(f := 'community_area_id', r := CAST(r.community_area_id AS VARCHAR), c := CAST(c.community_area_id AS VARCHAR)),
-          struct_pack(f := 'street_address', r := r.street_address, c := c.street_address)] AS d
-  FROM csv c JOIN cur r ON r.sr_number = c.sr_number),
-flat AS (SELECT sr_number, unnest(d) AS x FROM pairs)
-SELECT sr_number, x.f AS field, x.r AS raw_value, x.c AS csv_value FROM flat WHERE x.r IS DISTINCT FROM x.c
-""")
-
-
-BACKFILL_CONFLICTS_SQL = _backfill_conflicts_sql()
-
-
-def _warehouse_build_sql() -> str:
-    from servicelake.plans.histories import REQUEST_HISTORY_CTE
-    from servicelake.plans.quality import _RULES_SQL
-
-    return warehouse_sql(REQUEST_HISTORY_CTE + _RULES_SQL + """
-SELECT 'stg_requests' AS relation, count(*) AS row_count FROM stg
-UNION ALL SELECT 'dim_date', count(*) FROM dim_date
-UNION ALL SELECT 'dim_location', count(*) FROM dim_location
-UNION ALL SELECT 'dim_service_type', count(*) FROM dim_service_type
-UNION ALL SELECT 'ward_history', count(*) FROM ward_history
-UNION ALL SELECT 'dim_ward', count(*) FROM dim_ward
-UNION ALL SELECT 'request_history', count(*) FROM request_history
-UNION ALL SELECT 'fact_requests', count(*) FROM fact_requests
-UNION ALL SELECT 'quality_report', count(*) FROM parts
-""")
-
-
-WAREHOUSE_BUILD_SQL = _warehouse_build_sql()

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from servicelake.operators.relational import top_k_per_group
 from servicelake.operators.repeats import pair_counts, repeat_counts, repeat_flags, repeat_sessions
-from servicelake.plans.analyses import REPEAT_POPULATION_CTE, REPEAT_WINDOW_DAYS, repeat_population
-from servicelake.plans.warehouse import Warehouse, warehouse_sql
+from servicelake.plans.analyses import REPEAT_WINDOW_DAYS, repeat_population
+from servicelake.plans.warehouse import Warehouse
 
 GROUP = ["sr_type", "street_address"]
 TOP_ADDRESSES = 10
@@ -33,15 +33,6 @@ def top_repeat_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_repeat_addresses_of(_wh(spark, data_dir))
 
 
-TOP_REPEAT_ADDRESSES_SQL = warehouse_sql(REPEAT_POPULATION_CTE.lstrip("\n") + """
-, per_addr AS (SELECT sr_type, street_address, count(*) AS requests,
-                      CAST(sum(CAST(is_repeat AS INTEGER)) AS BIGINT) AS repeats FROM repeat_rows GROUP BY 1, 2)
-SELECT sr_type, rank, street_address, requests, repeats FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY sr_type ORDER BY repeats DESC, street_address ASC) AS INTEGER) AS rank
-  FROM per_addr) WHERE rank <= 10
-""")
-
-
 def repeat_sessions_of(wh: Warehouse) -> DataFrame:
     return repeat_sessions(repeat_population(wh), GROUP, "created_date", REPEAT_WINDOW_DAYS).select(
         "sr_type", "street_address", "session_start", "session_end", F.col("requests").cast("long"))
@@ -51,16 +42,6 @@ def repeat_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_sessions_of(_wh(spark, data_dir))
 
 
-REPEAT_SESSIONS_SQL = warehouse_sql(REPEAT_POPULATION_CTE.lstrip("\n") + """
-, s AS (SELECT *, sum(CASE WHEN is_repeat THEN 0 ELSE 1 END) OVER (
-          PARTITION BY sr_type, street_address ORDER BY created_date, sr_number ROWS UNBOUNDED PRECEDING) AS sid
-        FROM repeat_rows)
-SELECT sr_type, street_address, min(created_date) AS session_start, max(created_date) AS session_end,
-       count(*) AS requests
-FROM s GROUP BY sr_type, street_address, sid
-""")
-
-
 def repeat_pair_counts_of(wh: Warehouse) -> DataFrame:
     per_address = pair_counts(repeat_population(wh), GROUP, "created_date", REPEAT_WINDOW_DAYS)
     return per_address.groupBy("sr_type").agg(F.sum("requests").cast("long").alias("requests"),
@@ -71,18 +52,6 @@ def repeat_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_pair_counts_of(_wh(spark, data_dir))
 
 
-REPEAT_PAIR_COUNTS_SQL = warehouse_sql(REPEAT_POPULATION_CTE.lstrip("\n") + """
-, d AS (SELECT sr_type, street_address, CAST(created_date AS DATE) AS day, count(*) AS n FROM pop GROUP BY 1, 2, 3),
-near AS (
-  SELECT a.sr_type, a.street_address, a.day, a.n,
-         coalesce((SELECT sum(b.n) FROM d b WHERE b.sr_type = a.sr_type AND b.street_address = a.street_address
-                   AND b.day < a.day AND b.day >= a.day - 3), 0) AS before
-  FROM d a)
-SELECT sr_type, CAST(sum(n) AS BIGINT) AS requests, CAST(sum(n * (n - 1) // 2 + n * before) AS BIGINT) AS pairs
-FROM near GROUP BY sr_type
-""")
-
-
 def duplicate_flag_agreement_of(wh: Warehouse) -> DataFrame:
     flags = repeat_flags(repeat_population(wh), GROUP, "created_date", "sr_number", REPEAT_WINDOW_DAYS)
     flag, rep = F.col("is_duplicate"), F.col("is_repeat")
@@ -93,12 +62,3 @@ def duplicate_flag_agreement_of(wh: Warehouse) -> DataFrame:
 
 def duplicate_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_flag_agreement_of(_wh(spark, data_dir))
-
-
-DUPLICATE_FLAG_AGREEMENT_SQL = warehouse_sql(REPEAT_POPULATION_CTE.lstrip("\n") + """
-SELECT sr_type, count(*) FILTER (WHERE is_duplicate AND is_repeat) AS both,
-       count(*) FILTER (WHERE is_duplicate AND NOT is_repeat) AS flag_only,
-       count(*) FILTER (WHERE NOT is_duplicate AND is_repeat) AS repeat_only,
-       count(*) FILTER (WHERE NOT is_duplicate AND NOT is_repeat) AS neither
-FROM repeat_rows GROUP BY sr_type
-""")

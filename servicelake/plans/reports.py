@@ -14,7 +14,7 @@ from servicelake.functions.dates import ntz_month
 from servicelake.functions.numeric import round_half_away
 from servicelake.operators.relational import prior_period_join
 from servicelake.plans.analyses import NEW_MAP, OLD_MAP, SHIFT_YEARS, ward_volumes
-from servicelake.plans.warehouse import Warehouse, seed_versions, warehouse_sql
+from servicelake.plans.warehouse import Warehouse, warehouse_sql
 
 BACKLOG_FIRST_DAY = "2018-01-01"
 BACKLOG_LAST_DAY = "2026-06-30"
@@ -270,17 +270,10 @@ def map_days(wh: Warehouse) -> DataFrame:
     midnight lies within the version's interval (``days_<version>``)."""
     lo, hi = SHIFT_YEARS
     cal = wh.dim_date.where(F.col("date_year").between(lo, hi))
-    found = {v["map_version"]: v for v in seed_versions(wh.seed)}
-    aggs = []
-    for name in (OLD_MAP, NEW_MAP):
-        v = found.get(name)
-        if v is None:
-            aggs.append(F.lit(0).cast("long").alias(f"days_{name}"))
-            continue
-        start = F.lit(v["effective_from"].isoformat(sep=" ")).cast("timestamp_ntz")
-        end = F.lit(v["effective_to"].isoformat(sep=" ")).cast("timestamp_ntz")
-        aggs.append(F.count_if(F.col("date_day").between(start, end)).alias(f"days_{name}"))
-    return cal.agg(*aggs)
+    bound = lambda name, c: F.max(F.when(F.col("map_version") == name, F.col(c))).alias(f"{c}_{name}")
+    bounds = wh.seed.agg(*(bound(name, c) for name in (OLD_MAP, NEW_MAP) for c in ("effective_from", "effective_to")))
+    inside = lambda name: F.col("date_day").between(F.col(f"effective_from_{name}"), F.col(f"effective_to_{name}"))
+    return attach_total(cal, bounds).agg(*(F.count_if(inside(name)).alias(f"days_{name}") for name in (OLD_MAP, NEW_MAP)))
 
 
 def ward_daily_rate_shift_of(wh: Warehouse) -> DataFrame:

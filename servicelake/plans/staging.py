@@ -58,51 +58,3 @@ def stage_requests(raw: DataFrame) -> DataFrame:
 
     exprs = staging_expressions()
     return raw.select(*[exprs[c].alias(c) for c in STAGE_COLUMNS])
-
-
-# DuckDB SQL over the raw table stating the same cleaning; used to check the query.
-STAGE_REQUESTS_SQL = """
-SELECT
-  nullif(trim(sr_number), '') AS sr_number,
-  nullif(trim(parent_sr_number), '') AS parent_sr_number,
-  nullif(trim(legacy_sr_number), '') AS legacy_sr_number,
-  upper(trim(sr_type)) AS sr_type,
-  upper(trim(sr_short_code)) AS sr_short_code,
-  upper(trim(status)) AS status,
-  upper(trim(origin)) AS origin,
-  upper(trim(created_department)) AS created_department,
-  upper(trim(owner_department)) AS owner_department,
-  CAST(created_date AS TIMESTAMP) AS created_date,
-  CAST(last_modified_date AS TIMESTAMP) AS last_modified_date,
-  CAST(closed_date AS TIMESTAMP) AS closed_date,
-  CAST(created_hour AS INTEGER) AS created_hour,
-  CAST(created_day_of_week AS INTEGER) AS created_day_of_week,
-  CAST(created_month AS INTEGER) AS created_month,
-  coalesce(CAST(duplicate AS BOOLEAN), false) AS is_duplicate,
-  coalesce(CAST(legacy_record AS BOOLEAN), false) AS is_legacy_record,
-  trim(street_address) AS street_address,
-  upper(trim(street_number)) AS street_number,
-  upper(trim(street_direction)) AS street_direction,
-  upper(trim(street_name)) AS street_name,
-  upper(trim(street_type)) AS street_type,
-  upper(trim(city)) AS city,
-  upper(trim(state)) AS state,
-  nullif(trim(zip_code), '') AS zip_code,
-  CAST(ward AS INTEGER) AS ward_id,
-  CAST(community_area AS INTEGER) AS community_area_id,
-  nullif(trim(electrical_district), '') AS electrical_district,
-  nullif(trim(electricity_grid), '') AS electricity_grid,
-  nullif(trim(police_sector), '') AS police_sector,
-  nullif(trim(police_district), '') AS police_district,
-  nullif(trim(police_beat), '') AS police_beat,
-  nullif(trim(precinct), '') AS precinct,
-  nullif(trim(sanitation_division_days), '') AS sanitation_division_days,
-  CAST(x_coordinate AS DOUBLE) AS x_coordinate,
-  CAST(y_coordinate AS DOUBLE) AS y_coordinate,
-  CAST(latitude AS DOUBLE) AS latitude,
-  CAST(longitude AS DOUBLE) AS longitude,
-  location AS location_raw,
-  batch_id,
-  landed_at
-FROM raw_requests
-"""

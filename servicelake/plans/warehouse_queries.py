@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicelake.plans.staging import STAGE_REQUESTS_SQL, stage_requests as _stage
-from servicelake.plans.warehouse import (  # statements of the same relations, for tests
-    DIM_LOCATION_SQL, DIM_SERVICE_TYPE_SQL, DIM_WARD_SQL, FACT_REQUESTS_SQL, WARD_HISTORY_SQL, Warehouse,
-)
+from servicelake.plans.staging import stage_requests as _stage
+from servicelake.plans.warehouse import Warehouse
 from servicelake.sources.tables import read_raw
 
 
@@ -34,8 +32,3 @@ def dim_ward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.from_dir(spark, data_dir).fact
-
-
-__all__ = ["stage_requests", "dim_location", "dim_service_type", "ward_history", "dim_ward", "fact_requests",
-           "STAGE_REQUESTS_SQL", "DIM_LOCATION_SQL", "DIM_SERVICE_TYPE_SQL", "WARD_HISTORY_SQL", "DIM_WARD_SQL",
-           "FACT_REQUESTS_SQL"]

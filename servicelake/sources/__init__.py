@@ -3,6 +3,5 @@
 * ``tables``   -- stored Parquet tables and the ward-map seed.
 * ``records``  -- the endpoint's JSON records: scan, quarantine, key drift.
 * ``csv_lines``-- bulk CSV export lines: tolerant scan and rejects.
-* ``paged``    -- a Python data source that pages through an endpoint in parallel.
 * ``landing``  -- landing batches as Parquet, appending by name, batch manifests.
 """

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from servicelake.schema import RAW_COLUMNS
-from servicelake.sources.tables import read_table, spread_scan
+from servicelake.sources.tables import read_table
 
 # One CSV field: a double-quoted field ("" stands for a quote) or an unquoted field.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
-_UNTERMINATED = rf'^(?:{_FIELD},)*"(?:[^"]|"")*$'
-_TOKEN = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
+# Possessive repetition never goes back, so a field's length costs no stack.
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_QUOTE}"|[^,"][^,]*+|)'
+_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
+_UNTERMINATED = rf"^(?:{_FIELD},)*+{_OPEN_QUOTE}$"
+_TOKEN = rf",({_FIELD})"
 # Export timestamps such as 01/03/2017 04:41:17 AM.
 _US_TIMESTAMP = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
 _US_TIMESTAMP_PARTS = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AP])M$"
@@ -44,7 +46,7 @@ def iso_timestamp_text(c: Column) -> Column:
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their fields, the file's header and a rejection reason (NULL when kept)."""
     header = (lines.where(F.col("line_no") == 1)
-              .select("file_name", F.transform(F.split(F.col("line"), ","), lambda h: F.lower(F.trim(h))).alias("_header")))
+              .select("file_name", F.transform(split_fields(F.col("line")), lambda h: F.lower(F.trim(_unquote_expr(h)))).alias("_header")))
     data = lines.where(F.col("line_no") > 1).join(header, "file_name", "left")
     fields = split_fields(F.col("line"))
     well_formed = F.col("line").rlike(_WELL_FORMED)
@@ -76,7 +78,7 @@ def _unquote_expr(f: Column) -> Column:
 
 
 def csv_tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_tolerant_scan_of(spread_scan(read_table(spark, data_dir, "bulk_csv")))
+    return csv_tolerant_scan_of(read_table(spark, data_dir, "bulk_csv"))
 
 
 def csv_rejects_of(lines: DataFrame) -> DataFrame:
@@ -88,44 +90,4 @@ def csv_rejects_of(lines: DataFrame) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_rejects_of(spread_scan(read_table(spark, data_dir, "bulk_csv")))
-
-
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV export files as lines (``file_name``, ``line_no``, ``line``) for the tolerant scan."""
-    text = spark.read.text(path, wholetext=True).withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
-    lines = text.select("file_name", F.posexplode(F.split(body, "\r?\n")).alias("_pos", "line"))
-    return lines.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
-
-
-# DuckDB statements of the same scan, with the same field grammar, for tests.
-_CSV_LINES_SQL = f"""
-WITH h AS (SELECT file_name, list_transform(string_split(line, ','), lambda x: lower(trim(x))) AS hdr
-           FROM bulk_csv WHERE line_no = 1),
-d AS (SELECT l.file_name, l.line_no, l.line, h.hdr,
-             CASE WHEN l.line = '' THEN NULL ELSE regexp_extract_all(',' || l.line, '{_TOKEN}', 1) END AS flds,
-             regexp_full_match(l.line, '{_FIELD}(?:,{_FIELD})*') AS ok
-      FROM bulk_csv l LEFT JOIN h ON h.file_name = l.file_name WHERE l.line_no > 1),
-c AS (SELECT *, CASE WHEN line = '' THEN 'empty'
-                     WHEN NOT ok AND regexp_full_match(line, '(?:{_FIELD},)*"(?:[^"]|"")*') THEN 'unterminated_quote'
-                     WHEN NOT ok OR len(flds) <> len(hdr) THEN 'field_count' END AS reason FROM d)
-"""
-
-
-def _csv_value(c: str) -> str:
-    raw = f"flds[list_position(hdr, '{c}')]"
-    v = (f"CASE WHEN {raw} = '' THEN NULL WHEN starts_with({raw}, '\"') "
-         f"THEN replace({raw}[2:-2], '\"\"', '\"') ELSE {raw} END")
-    if c in TIMESTAMP_FIELDS:
-        v = (f"CASE WHEN regexp_full_match({v}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} [AP]M') "
-             f"THEN strftime(strptime({v}, '%m/%d/%Y %I:%M:%S %p'), '%Y-%m-%d %H:%M:%S') ELSE {v} END")
-    return f"{v} AS {c}"
-
-
-CSV_TOLERANT_SCAN_SQL = (_CSV_LINES_SQL + "SELECT file_name, line_no, " + ", ".join(_csv_value(c) for c in RAW_COLUMNS)
-                         + " FROM c WHERE reason IS NULL")
-
-CSV_REJECTS_SQL = (_CSV_LINES_SQL + "SELECT file_name, line_no, reason, "
-                   "CASE WHEN reason = 'field_count' THEN CAST(len(flds) AS BIGINT) END AS field_count, "
-                   "CAST(len(hdr) AS BIGINT) AS header_fields FROM c WHERE reason IS NOT NULL")
+    return csv_rejects_of(read_table(spark, data_dir, "bulk_csv"))

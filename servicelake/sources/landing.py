@@ -47,16 +47,3 @@ def append_by_name(store_dir: str, batch: DataFrame) -> None:
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The raw store with the declared schema (an empty store reads as no rows)."""
     return align_to_raw(spark.read.schema(RAW_SCHEMA).parquet(store_dir))
-
-
-def parquet_landing_sink(batch: DataFrame, path: str) -> str:
-    """Write one landed batch as its own Parquet folder (many part files, Snappy)."""
-    batch.write.mode("overwrite").option("compression", "snappy").parquet(path)
-    return path
-
-
-def batch_totals(batch: DataFrame) -> dict:
-    """Row count and newest creation time of a landed batch, in one aggregate."""
-    row = batch.agg(F.count(F.lit(1)).alias("row_count"),
-                    F.max(F.col("created_date").try_cast("timestamp_ntz")).alias("max_created_date")).first()
-    return row.asDict()

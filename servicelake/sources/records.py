@@ -12,13 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from servicelake.functions.text import trim_spaces
 from servicelake.schema import RAW_COLUMNS
-from servicelake.sources.tables import read_table, spread_scan
+from servicelake.sources.tables import read_table
 
 
 def parsed(payload: Column | str = "payload") -> Column:
-    """The payload as a map of top-level keys to value text; NULL when not a JSON object."""
+    """The payload as a map of top-level keys to value text; NULL when it is not one valid JSON object.
+
+    The parser stops after the first value it has read, so the payload is read as a member of an object that
+    goes on behind it: anything after the payload's closing brace then makes the whole invalid."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, "map<string,string>")
+    whole = F.from_json(F.concat(F.lit('{"record":'), p, F.lit(',"complete":1}')), "record map<string,string>, complete int",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(whole["complete"] == 1, whole["record"])
 
 
 def records_from_map(m: Column) -> list[Column]:
@@ -32,7 +37,7 @@ def json_records_scan_of(feed: DataFrame) -> DataFrame:
 
 
 def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_records_scan_of(spread_scan(read_table(spark, data_dir, "api_feed")))
+    return json_records_scan_of(read_table(spark, data_dir, "api_feed"))
 
 
 def quarantine_reason() -> Column:
@@ -52,7 +57,7 @@ def feed_quarantine_of(feed: DataFrame) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_quarantine_of(spread_scan(read_table(spark, data_dir, "api_feed")))
+    return feed_quarantine_of(read_table(spark, data_dir, "api_feed"))
 
 
 def schema_drift_report_of(feed: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def schema_drift_report_of(feed: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema_drift_report_of(spread_scan(read_table(spark, data_dir, "api_feed")))
+    return schema_drift_report_of(read_table(spark, data_dir, "api_feed"))
 
 
 JSON_RECORDS_SCAN_SQL = ("SELECT record_id, "

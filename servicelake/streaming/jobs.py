@@ -22,7 +22,6 @@ from servicelake.operators.repeats import repeat_flags
 from servicelake.operators.versions import VERSION_ORDER, with_version_order
 from servicelake.plans.quality import staging_row_rules
 from servicelake.plans.staging import stage_requests
-from servicelake.plans.warehouse import warehouse_sql
 from servicelake.schema import RAW_SCHEMA, STAGE_COLUMNS
 from servicelake.session import scratch_path
 from servicelake.sources.tables import read_raw
@@ -215,38 +214,3 @@ def streaming_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ DuckDB statements of the final results
-
-STREAMING_CURRENT_STATE_SQL = warehouse_sql(
-    "SELECT sr_number, status, closed_date, last_modified_date, owner_department, batch_id FROM cur")
-
-STREAMING_BACKLOG_SQL = warehouse_sql("""
-SELECT owner_department, count(*) AS open_requests, min(created_date) AS oldest_open_created
-FROM cur WHERE status = 'OPEN' GROUP BY 1
-""")
-
-STREAMING_REPEAT_ALERTS_SQL = warehouse_sql("""
-, o AS (SELECT sr_number, sr_type, street_address, created_date,
-               lag(sr_number) OVER w AS previous_sr_number, lag(created_date) OVER w AS previous_created_date
-        FROM cur WHERE sr_type IS NOT NULL AND street_address IS NOT NULL
-        WINDOW w AS (PARTITION BY sr_type, street_address ORDER BY created_date, sr_number))
-SELECT * FROM o WHERE previous_created_date IS NOT NULL
-  AND date_diff('day', CAST(previous_created_date AS DATE), CAST(created_date AS DATE)) <= 3
-""")
-
-STREAMING_HOURLY_VOLUME_SQL = warehouse_sql("""
-SELECT date_trunc('hour', created_date) AS window_start, sr_type, count(DISTINCT sr_number) AS requests
-FROM stg WHERE sr_number IS NOT NULL GROUP BY 1, 2
-""")
-
-STREAMING_BATCH_QUALITY_SQL = warehouse_sql("""
-, c AS (SELECT batch_id, count(*) FILTER (WHERE sr_number IS NULL) AS a, count(*) FILTER (WHERE status IS NULL) AS b,
-               count(*) FILTER (WHERE community_area_id IS NULL) AS c, count(*) FILTER (WHERE closed_date < created_date) AS d,
-               count(*) FILTER (WHERE NOT latitude BETWEEN 41.6 AND 42.1) AS e,
-               count(*) FILTER (WHERE NOT longitude BETWEEN -87.95 AND -87.5) AS f FROM stg GROUP BY 1)
-SELECT batch_id, 'sr_number:not_null' AS rule, a AS failures FROM c
-UNION ALL SELECT batch_id, 'status:not_null', b FROM c
-UNION ALL SELECT batch_id, 'community_area_id:not_null', c FROM c
-UNION ALL SELECT batch_id, 'closed_date:closed_after_created', d FROM c
-UNION ALL SELECT batch_id, 'latitude:range', e FROM c
-UNION ALL SELECT batch_id, 'longitude:range', f FROM c
-""")

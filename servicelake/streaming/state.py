@@ -9,6 +9,7 @@ partition with the same content, so replays and restarts change nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -20,10 +21,19 @@ class EpochState:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def last_committed(self, before: int | None = None) -> int | None:
+    def _stored(self, path: str) -> DataFrame | None:
+        """The table at ``path``, or None if nothing was ever written there. Any other failure to read is an
+        error: taking it for an empty table would commit the loss of everything stored so far."""
         try:
-            commits = self.spark.read.parquet(self._path("_commits"))
-        except Exception:  # no commit written yet
+            return self.spark.read.parquet(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def last_committed(self, before: int | None = None) -> int | None:
+        commits = self._stored(self._path("_commits"))
+        if commits is None:  # no commit written yet
             return None
         if before is not None:
             commits = commits.where(F.col("epoch") < before)
@@ -34,11 +44,7 @@ class EpochState:
         """The table as committed at ``epoch`` (empty with ``schema`` when there is none)."""
         if epoch is None:
             return self.spark.createDataFrame([], schema)
-        try:
-            df = self.spark.read.parquet(f"{self._path(name)}/epoch={epoch}")
-        except Exception:  # the table was empty at that epoch
-            return self.spark.createDataFrame([], schema)
-        return df
+        return self.spark.read.parquet(f"{self._path(name)}/epoch={epoch}")
 
     def write(self, name: str, df: DataFrame, epoch: int) -> DataFrame:
         path = f"{self._path(name)}/epoch={epoch}"

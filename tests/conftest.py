@@ -9,6 +9,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from servicelake.operators.versions import batch_order
+from servicelake.plans.warehouse import Warehouse
+from servicelake.sources.tables import read_raw
+
 TABLES = ["raw_requests", "api_feed", "bulk_csv", "ward_map_versions", "watermark_state"]
 
 
@@ -36,9 +40,16 @@ def small_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(small_dir):
+def duck(spark, small_dir, tmp_path_factory):
+    """The stored tables, and the warehouse's relations as Spark built them, for statements over either."""
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{small_dir}/{t}.parquet'")
+    wh, out = Warehouse.from_dir(spark, small_dir), tmp_path_factory.mktemp("warehouse")
+    relations = {"stg": wh.stg, "cur": wh.current, "bo": batch_order(read_raw(spark, small_dir)), "ward_history": wh.ward_history, "dim_ward": wh.dim_ward,
+                 "dim_service_type": wh.dim_service_type, "dim_location": wh.dim_location, "dim_date": wh.dim_date, "fact_requests": wh.fact}
+    for name, rows in relations.items():
+        rows.write.parquet(f"{out}/{name}")
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM '{out}/{name}/*.parquet'")
     yield con
     con.close()

@@ -53,6 +53,8 @@ def test_hour_and_day_boundaries(spark):
 
 
 def test_rounding_uses_the_binary_value(spark):
+    assert spark.createDataFrame([(3 / 160, 4), (1.115, 2), (1.125, 2), (-1.115, 2)], "x double, d int").select(
+        round_half_away("x", 4), round_half_away("x", 2)).collect() == [(0.0187, 0.02), (1.115, 1.11), (1.125, 1.13), (-1.115, -1.11)]
     df = spark.createDataFrame([(1.005,), (2.5,), (-2.5,), (0.12345,)], "x double")
     assert [r[0] for r in df.select(round_half_away("x", 2)).collect()] == [1.0, 2.5, -2.5, 0.12]
     assert [r[0] for r in df.select(round_half_away("x", 0)).collect()] == [1.0, 3.0, -3.0, 0.0]

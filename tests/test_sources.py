@@ -62,3 +62,21 @@ def test_append_by_name_aligns_and_rejects_unknown_columns(spark):
         pass
     else:
         raise AssertionError("an undeclared column must be rejected")
+
+
+def test_long_quoted_fields_and_quoted_headers_parse(spark):
+    long = 'x, "' * 250_000
+    quoted = ",".join(f'"{c.upper()}"' for c in RAW_COLUMNS)
+    lines = [("f.csv", 1, quoted), ("f.csv", 2, _line({"sr_number": "SR1", "street_address": long})), ("f.csv", 3, '"' + "y" * 1_000_000)]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    (row,) = csv_tolerant_scan_of(df).collect()
+    assert row["sr_number"] == "SR1" and row["street_address"] == long
+    assert [r["reason"] for r in csv_rejects_of(df).collect()] == ["unterminated_quote"]
+
+
+def test_payloads_that_are_not_one_json_object_are_quarantined(spark):
+    ok = '{"sr_number": "SR1", "created_date": "2026-07-02"}'
+    bad = [ok + " trailing", ok + ok, ok.replace('"', "'"), '{"sr_number": "SR1", "created_date": "2026-07-02", "ward": NaN}', f"[{ok}]", "7", "", ok + "}"]
+    feed = spark.createDataFrame(list(enumerate([ok, *bad])), "record_id long, payload string")
+    assert [r["record_id"] for r in json_records_scan_of(feed).collect()] == [0]
+    assert dict(feed_quarantine_of(feed).collect()) == {i + 1: "invalid_json" for i in range(len(bad))}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from servicelake.streaming.state import EpochState
 from servicelake.plans.warehouse import Warehouse
 from servicelake.sources.tables import read_raw, read_seed
 from servicelake.streaming.jobs import land_raw_store, run_current_state
@@ -45,3 +48,18 @@ def test_streaming_refresh_equals_full_build_except_dimension_keys(spark, data_r
     bad = joined.where(~(F.coalesce(dst.sr_type, F.lit("")) == F.coalesce(full.current.sr_type, F.lit("")))
                        | ~(F.coalesce(dst.sr_short_code, F.lit("")) == F.coalesce(F.col("c"), F.lit(""))))
     assert bad.count() == 0
+
+
+def test_only_a_missing_table_counts_as_empty_state(spark, tmp_path):
+    state = EpochState(spark, str(tmp_path))
+    assert state.last_committed() is None
+    state.write("t", spark.range(3), 1)
+    state.commit(1)
+    assert state.last_committed() == 1 and state.read("t", 1, "id long").count() == 3
+    with pytest.raises(Exception):
+        state.read("t", 2, "id long")  # committed but not readable: an error, never an empty table
+    damaged = tmp_path / "damaged" / "_commits"
+    damaged.mkdir(parents=True)
+    (damaged / "part-0.parquet").write_bytes(b"no parquet")
+    with pytest.raises(Exception):
+        EpochState(spark, str(tmp_path / "damaged")).last_committed()
