@@ -25,14 +25,17 @@ def batch_runs(raw: DataFrame) -> DataFrame:
                                        F.max("landed_at").alias("batch_run_time"))
 
 
-def request_history_of(wh: Warehouse) -> DataFrame:
-    rows = wh.stg.withColumn("change_ts", change_time())
+def history_from(stg: DataFrame, runs: DataFrame) -> DataFrame:
+    """The versions of the requests in ``stg``, whose batches run as ``runs`` says (see ``batch_runs``)."""
+    rows = stg.withColumn("change_ts", change_time())
     per_batch = latest_per_key(rows, ["sr_number", "batch_id"], ["change_ts", "landed_at"],
                                ["sr_number", "batch_id", *REQUEST_HISTORY_COLUMNS[1:]])
-    seq = per_batch.join(batch_runs(wh.raw), "batch_id")
-    hist = scd2_replay(seq, ["sr_number"], TRACKED, REQUEST_HISTORY_COLUMNS,
+    return scd2_replay(per_batch.join(runs, "batch_id"), ["sr_number"], TRACKED, REQUEST_HISTORY_COLUMNS,
                        ["batch_landed_at", "batch_id"], "batch_run_time")
-    return hist
+
+
+def request_history_of(wh: Warehouse) -> DataFrame:
+    return history_from(wh.stg, batch_runs(wh.raw))
 
 
 def request_history(spark: SparkSession, data_dir: str) -> DataFrame:

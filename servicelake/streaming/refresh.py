@@ -8,8 +8,8 @@ the same content:
 2. fail the batch on the ingest gate;
 3. extend the dimensions with new members only, numbered after the largest key,
    so keys given once never change;
-4. extend the ward history (timestamp strategy) and the request history (check
-   strategy, applied in batch order within the micro-batch);
+4. extend the ward history (timestamp strategy), and write anew the request history
+   (check strategy) of requests in the batches that arrived;
 5. upsert the current version of each touched request (an older change never
    replaces a newer stored row) and recompute the fact rows of those requests;
 6. write the quality report over the state.
@@ -17,12 +17,12 @@ the same content:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from servicelake.operators.history import scd2_current_view, scd_id
+from servicelake.operators.history import scd2_current_view
 from servicelake.operators.numbering import asc_nulls_last, number_rows
-from servicelake.operators.versions import change_time, latest_per_key
+from servicelake.plans.histories import batch_runs, history_from
 from servicelake.plans.ingest import enforce_gate, ingest_gate_of
 from servicelake.plans.quality import quality_report_of
 from servicelake.plans.staging import stage_requests
@@ -30,7 +30,7 @@ from servicelake.plans.warehouse import (
     LOCATION_ORDER, WARD_COLUMNS, Warehouse, dim_date, fact_from_current, ward_history,
 )
 from servicelake.schema import (
-    FACT_COLUMNS, LOCATION_ATTRIBUTES, RAW_SCHEMA, REQUEST_HISTORY_COLUMNS, SERVICE_TYPE_ATTRIBUTES,
+    FACT_COLUMNS, LOCATION_ATTRIBUTES, RAW_SCHEMA, SERVICE_TYPE_ATTRIBUTES,
 )
 from servicelake.session import scratch_path
 from servicelake.sources.tables import read_raw, read_seed
@@ -39,7 +39,6 @@ from servicelake.streaming.jobs import (
 )
 from servicelake.streaming.state import EpochState
 
-TRACKED = ["status", "closed_date", "last_modified_date"]
 RAW_SCHEMA_WITH_EPOCH = T.StructType(RAW_SCHEMA.fields + [T.StructField("epoch", T.LongType(), True)])
 DIM_SERVICE_TYPE_SCHEMA = ("service_type_key bigint, sr_type string, sr_short_code string, "
                            "created_department string, owner_department string")
@@ -80,30 +79,39 @@ def extend_dimension(prev: DataFrame, stg: DataFrame, attrs: list[str], order: l
     return prev.select(key, *attrs).unionByName(added)
 
 
-def extend_request_history(prev: DataFrame, stg: DataFrame, batches: DataFrame) -> DataFrame:
-    """Apply the micro-batch's batches, in batch order, to the request history (check strategy)."""
-    rows = latest_per_key(stg.withColumn("change_ts", change_time()), ["sr_number", "batch_id"],
-                          ["change_ts", "landed_at"], ["sr_number", "batch_id", *REQUEST_HISTORY_COLUMNS[1:]])
-    seq = rows.join(batches, "batch_id").select(*REQUEST_HISTORY_COLUMNS, "batch_landed_at", "batch_id",
-                                                "batch_run_time", F.lit(False).alias("_open"))
-    opened = prev.where(F.col("valid_to").isNull()).select(
-        *REQUEST_HISTORY_COLUMNS, F.lit("0001-01-01 00:00:00").cast("timestamp_ntz").alias("batch_landed_at"),
-        F.lit("").alias("batch_id"), F.col("valid_from").alias("batch_run_time"), F.lit(True).alias("_open"))
-    w = Window.partitionBy("sr_number").orderBy("batch_landed_at", "batch_id")
-    both = seq.unionByName(opened).withColumn("_prev", F.lag(F.struct(*TRACKED)).over(w))
-    changed = F.col("_prev").isNull()
-    for t in TRACKED:
-        changed = changed | ~F.col(t).eqNullSafe(F.col("_prev")[t])
-    new = both.where(~F.col("_open") & changed)
-    nw = Window.partitionBy("sr_number").orderBy("batch_landed_at", "batch_id")
-    versions = new.select(*REQUEST_HISTORY_COLUMNS, scd_id(["sr_number"], F.col("batch_run_time")).alias("scd_id"),
-                          F.col("batch_run_time").alias("updated_at"), F.col("batch_run_time").alias("valid_from"),
-                          F.lead("batch_run_time").over(nw).alias("valid_to"))
-    closing = versions.groupBy("sr_number").agg(F.min("valid_from").alias("_close_at"))
-    kept = (prev.join(closing, "sr_number", "left")
-            .withColumn("valid_to", F.when(F.col("valid_to").isNull(), F.col("_close_at")).otherwise(F.col("valid_to")))
-            .drop("_close_at"))
-    return kept.unionByName(versions)
+def extend_request_history(prev: DataFrame, stored: DataFrame, epoch: int) -> DataFrame:
+    """Write anew the versions of every request in a batch that arrived, wholly or in part, with ``epoch``.
+
+    ``stored`` holds all raw rows so far with their epoch. Batches count in landing order, so one that arrives
+    late takes its place among those already applied, and rows delivered twice change nothing."""
+    arrived = stored.where(F.col("epoch") == epoch).select("batch_id").distinct()
+    raw = stored.drop("epoch")
+    stg = stage_requests(raw)
+    touched = stg.where("sr_number IS NOT NULL").join(arrived, "batch_id", "left_semi").select("sr_number").distinct()
+    versions = history_from(stg.join(touched, "sr_number", "left_semi"), batch_runs(raw))
+    return prev.join(touched, "sr_number", "left_anti").unionByName(versions.select(prev.columns))
+
+
+def run_request_history(spark: SparkSession, store: str, root: str, files_per_trigger: int | None = None) -> EpochState:
+    """Stream landed batches into the request history alone."""
+    st = EpochState(spark, f"{root}/state")
+
+    def step(df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{root}/raw_store/epoch={epoch}")
+        stored = spark.read.schema(RAW_SCHEMA_WITH_EPOCH).parquet(f"{root}/raw_store").where(F.col("epoch") <= epoch)
+        before = st.read("request_history", st.last_committed(before=epoch), REQUEST_HISTORY_SCHEMA)
+        st.write("request_history", extend_request_history(before, stored, epoch), epoch)
+        st.commit(epoch)
+
+    run_stream(raw_stream(spark, store, *([files_per_trigger] if files_per_trigger else [])), step, f"{root}/checkpoint")
+    return st
+
+
+def streaming_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status and closure versions of every request after streaming all landed batches."""
+    root = scratch_path(spark, "history-stream")
+    store = land_raw_store(read_raw(spark, data_dir), f"{root}/store")
+    return run_request_history(spark, store, root).final("request_history", REQUEST_HISTORY_SCHEMA)
 
 
 def run_refresh(spark: SparkSession, store: str, seed: DataFrame, root: str,
@@ -129,8 +137,9 @@ def run_refresh(spark: SparkSession, store: str, seed: DataFrame, root: str,
         prev_wh = st.read("ward_history", prev_e, WARD_HISTORY_SCHEMA)
         wh = st.write("ward_history", ward_history(stg, seed, prev_wh), epoch)
         wards = scd2_current_view(wh, WARD_COLUMNS)
+        stored = spark.read.schema(RAW_SCHEMA_WITH_EPOCH).parquet(raw_dir).where(F.col("epoch") <= epoch)
         st.write("request_history", extend_request_history(
-            st.read("request_history", prev_e, REQUEST_HISTORY_SCHEMA), stg, batches), epoch)
+            st.read("request_history", prev_e, REQUEST_HISTORY_SCHEMA), stored, epoch), epoch)
         prev_cur = st.read("current", prev_e, current_schema)
         cur = st.write("current", upsert_current(prev_cur, micro, batches), epoch)
         keys = stg.where(F.col("sr_number").isNotNull()).select("sr_number").distinct()
@@ -138,9 +147,7 @@ def run_refresh(spark: SparkSession, store: str, seed: DataFrame, root: str,
         prev_fact = st.read("fact", prev_e, FACT_SCHEMA)
         fact = st.write("fact", prev_fact.join(keys, "sr_number", "left_anti").select(*FACT_COLUMNS)
                         .unionByName(touched), epoch)
-        all_raw = spark.read.schema(RAW_SCHEMA_WITH_EPOCH).parquet(raw_dir) \
-            .where(F.col("epoch") <= epoch).drop("epoch")
-        whs = Warehouse(all_raw, seed)
+        whs = Warehouse(stored.drop("epoch"), seed)
         st.write("quality_report", quality_report_of(
             whs, fact=fact, dims={"dim_ward": wards, "dim_service_type": dst, "dim_location": dl,
                                   "dim_date": calendar}), epoch)

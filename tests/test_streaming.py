@@ -10,10 +10,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from servicelake.streaming.state import EpochState
+from servicelake.plans.histories import request_history
 from servicelake.plans.warehouse import Warehouse
 from servicelake.sources.tables import read_raw, read_seed
 from servicelake.streaming.jobs import land_raw_store, run_current_state
-from servicelake.streaming.refresh import FACT_SCHEMA, run_refresh
+from servicelake.streaming.refresh import FACT_SCHEMA, REQUEST_HISTORY_SCHEMA, extend_request_history, run_request_history, run_refresh
 
 
 def _odd(data_root):
@@ -63,3 +64,25 @@ def test_only_a_missing_table_counts_as_empty_state(spark, tmp_path):
     (damaged / "part-0.parquet").write_bytes(b"no parquet")
     with pytest.raises(Exception):
         EpochState(spark, str(tmp_path / "damaged")).last_committed()
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_streamed_history_equals_the_batch_history(spark, data_root):
+    d, root = _odd(data_root), tempfile.mkdtemp(prefix="history-test-")
+    store = land_raw_store(read_raw(spark, d), f"{root}/store")
+    got = run_request_history(spark, store, root, files_per_trigger=400).final("request_history", REQUEST_HISTORY_SCHEMA)
+    assert same_rows(got, request_history(spark, d).select(got.columns))
+
+
+def test_batches_may_arrive_late_twice_and_in_pieces(spark, data_root):
+    raw = read_raw(spark, _odd(data_root))
+    order = F.pmod(F.xxhash64("batch_id", F.pmod(F.xxhash64("sr_number"), F.lit(2))), F.lit(3)).cast("long")
+    rows = raw.withColumn("epoch", order)
+    rows = rows.unionByName(rows.where("epoch = 0").withColumn("epoch", F.lit(2).cast("long"))).persist()
+    history = spark.createDataFrame([], REQUEST_HISTORY_SCHEMA)
+    for epoch in range(3):
+        history = extend_request_history(history, rows.where(F.col("epoch") <= epoch), epoch).persist()
+    assert same_rows(history, request_history(spark, _odd(data_root)).select(history.columns))
