@@ -6,8 +6,8 @@ documents meet. Pairs that meet are pruned by size, by the places of the shared
 the classes of the n-grams that remain, and then compared in full, once.
 
 Documents with equal sets are represented by one. Groups of near copies would meet in all
-pairs: each is first compared with the leader that most of its n-grams name, in some rounds, and
-only documents that are still in different components meet directly. So no link between
+pairs: each is first compared with the leader that most of its n-grams name, a document from the
+middle of the group, and only documents that are still in different components meet directly. So no link between
 components is missed, and pairs whose link would change nothing are not made.
 """
 
@@ -25,7 +25,7 @@ BLOCK = 2 << 20
 COUNTERS = 1 << 19   # frequencies are kept per hash class; the table's size does not depend on the data
 SLICES = 32
 CLASSES = 16         # classes by which the remaining n-grams of two sets are compared
-LEADERS = 2          # rounds in which documents are compared with one leader each
+LEADERS = 1          # rounds in which documents are compared with one leader each
 
 _BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LETTER = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -187,16 +187,18 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     single = profiles.join(alike.select(F.col("one").alias("doc_id")), "doc_id", "left_semi")
 
     posts = single.select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
-    common = posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    posts = store(posts.join(common, "shingle", "left_semi"), "shingle-posts")
-    met = posts.select("doc_id").distinct()
+    common = posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    posts = store(posts.join(common, "shingle"), "shingle-posts")
+    # a document whose n-grams many others hold lies in the middle of its group, where most links are
+    centre = store(posts.groupBy("doc_id").agg(F.sum("n").alias("weight")), "shingle-centres")
+    met = centre.select("doc_id")
     sets = store(text.join(met, "doc_id", "left_semi").mapInArrow(_full_sets(words), "doc_id long, shingles array<long>"), "shingle-sets")
 
     components = met.select("doc_id", F.col("doc_id").alias("component"))
     post = F.struct("doc_id", "size", "place", "component")
     for turn in range(LEADERS + 1):
-        placed = posts.join(components, "doc_id")
-        mixed = placed.groupBy("shingle").agg(F.min_by(post, F.xxhash64("doc_id", F.lit(turn))).alias("y"),
+        placed = posts.join(components.join(centre, "doc_id"), "doc_id")
+        mixed = placed.groupBy("shingle").agg(F.max_by(post, F.struct("weight", "doc_id")).alias("y"),
                                               F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         if turn == LEADERS:  # all that are still apart
             mixed = placed.join(mixed.select("shingle"), "shingle", "left_semi").select("shingle", post.alias("y"))
