@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from servicelake.functions.casts import to_timestamp
+from servicelake.functions.text import blank_to_null
 from servicelake.operators.incremental import (
     changed_rows_filter, merge_upsert, read_mark, watermark_advance,
 )
@@ -126,3 +128,33 @@ def current_request_state_of(raw: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 
 def current_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_request_state_of(read_raw(spark, data_dir))
+
+
+# ------------------------------------------------------------------ source_reconciliation
+
+def source_reconciliation_of(feed: DataFrame, raw: DataFrame, mark: str) -> DataFrame:
+    """Each request the endpoint serves, against what has landed: current, stale, pending or missed.
+
+    A request is stale when the endpoint knows a later change. One that has not landed is pending when the next
+    extract, which takes records created after ``mark``, will bring it, and missed otherwise. Payloads that are
+    no JSON object, or lack a request number or a creation time, are left out."""
+    m, time = F.col("_m"), lambda c: F.col("_m")[c].try_cast("timestamp_ntz")
+    served = (feed.select(parsed().alias("_m")).where(m.isNotNull())
+              .select(blank_to_null(m["sr_number"]).alias("sr_number"), time("created_date").alias("created_date"),
+                      time("last_modified_date").alias("last_modified_date"))
+              .where("sr_number IS NOT NULL AND created_date IS NOT NULL")
+              .groupBy("sr_number").agg(F.max("created_date").alias("served_created"), F.max(change_time()).alias("served_changed")))
+    # the current version is the one changed last, so its change time is the greatest
+    held = (raw.select(blank_to_null("sr_number").alias("sr_number"), to_timestamp("created_date").alias("created_date"),
+                       to_timestamp("last_modified_date").alias("last_modified_date"))
+            .where("sr_number IS NOT NULL")
+            .groupBy("sr_number").agg(F.max(change_time()).alias("held_changed"), F.lit(True).alias("held")))
+    outcome = (F.when(F.col("held") & (F.col("served_changed") > F.col("held_changed")), "stale").when(F.col("held"), "current")
+               .when(F.col("served_created") > F.lit(mark).cast("timestamp_ntz"), "pending").otherwise("missed"))
+    return served.join(held, "sr_number", "left").select(
+        "sr_number", outcome.alias("outcome"), "served_created", "served_changed", "held_changed")
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_reconciliation_of(read_table(spark, data_dir, "api_feed"), read_raw(spark, data_dir),
+                                    read_mark(read_table(spark, data_dir, "watermark_state"), DATASET))
