@@ -30,7 +30,7 @@ GRAM = 32              # bytes of an anchor
 BLOCK = 2 << 20        # bytes handled at a time inside a task
 CROWDED = 2000         # different stretches beyond which a bucket is split
 
-_STRETCH = "doc_id long, start long, windows int, anchor int, low int, high int, bucket long, same binary"
+_STRETCH = "doc_id long, start long, windows int, anchor int, low int, high int, bucket long, same long"
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -73,8 +73,9 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[tu
             yield text, at, n, anchor - begin - at, int(hashes[anchor].astype(np.int64))
 
 
-def _digest(data: bytes, anchor: int) -> bytes:
-    return hashlib.blake2b(data, digest_size=16, salt=anchor.to_bytes(8, "little")).digest()
+def _digest(data: bytes, anchor: int) -> int:
+    """Equal stretches share it and their bucket: 128 bits together."""
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8, salt=anchor.to_bytes(8, "little")).digest(), "little", signed=True)
 
 
 def _describe(width: int):
@@ -99,7 +100,7 @@ def _describe(width: int):
 
 
 _STRETCH_ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int32()), ("anchor", pa.int32()),
-                            ("low", pa.int32()), ("high", pa.int32()), ("bucket", pa.int64()), ("same", pa.binary())])
+                            ("low", pa.int32()), ("high", pa.int32()), ("bucket", pa.int64()), ("same", pa.int64())])
 
 
 def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -108,14 +109,14 @@ def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def _settle(stretches: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Spans of stretches that occur again as a whole, and one of each kind whose bucket has others."""
-    kinds = stretches.groupBy("same").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("one"), F.first("bucket").alias("bucket"))
-    again = kinds.where("n > 1").select("same")
-    whole = stretches.join(again, "same", "left_semi").select(
+    kinds = stretches.groupBy("bucket", "same").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("one"))
+    shared = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"))
+    compared = (F.col("kinds") > 1) & (F.struct("doc_id", "start") == F.col("one"))
+    settled = store(stretches.join(kinds.join(shared, "bucket").where("n > 1 OR kinds > 1"), ["bucket", "same"])
+                    .withColumn("compared", compared).where("n > 1 OR compared").drop("one"), "settled")
+    whole = settled.where("n > 1").select(
         "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + width - 1).alias("end"))
-    shared = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    one = kinds.join(shared, "bucket").select("same", "one.doc_id", "one.start", "kinds")
-    return whole, stretches.join(one, ["same", "doc_id", "start"])
+    return whole, settled.where("compared").drop("n", "compared")
 
 
 def _fetch(batches):
@@ -154,7 +155,7 @@ def _halve(width: int):
                     skip, n = r["anchor"] - most, most - least + 1
                     piece = r["piece"][skip:skip + n + width - 1]
                     core = r["piece"][r["anchor"] - low:r["anchor"] - high + width]
-                    bucket = int.from_bytes(_digest(core, high)[:8], "little", signed=True)
+                    bucket = _digest(core, high)
                     rows.append((r["doc_id"], r["start"] + skip, n, most, low, high, bucket, _digest(piece, most), 0, piece))
             yield _record_batch(rows, _PIECE_ARROW)
     return run
@@ -183,7 +184,8 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     Spans of one text may overlap. Null and short texts have none. ``doc_id`` tells the texts apart."""
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("data"))
     stretches = store(text.where(F.octet_length("data") >= width).mapInArrow(_describe(width), _STRETCH), "stretches")
-    whole, kept = _settle(stretches, width)
+    met = stretches.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")  # most text is unique and leaves here
+    whole, kept = _settle(stretches.join(met, "bucket", "left_semi"), width)
     spans = [whole]
     fields = [*_STRETCH_ARROW.names, "kinds"]
     by_text = kept.withColumn("width", F.lit(width)).groupBy("doc_id").agg(
