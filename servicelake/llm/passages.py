@@ -185,7 +185,8 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("data"))
     stretches = store(text.where(F.octet_length("data") >= width).mapInArrow(_describe(width), _STRETCH), "stretches")
     met = stretches.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")  # most text is unique and leaves here
-    whole, kept = _settle(stretches.join(met, "bucket", "left_semi"), width)
+    # stored, so that the join can split a bucket with very many rows and the next step deals them anew
+    whole, kept = _settle(store(stretches.join(met, "bucket", "left_semi"), "met-stretches"), width)
     spans = [whole]
     fields = [*_STRETCH_ARROW.names, "kinds"]
     by_text = kept.withColumn("width", F.lit(width)).groupBy("doc_id").agg(
