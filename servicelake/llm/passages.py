@@ -27,7 +27,7 @@ from servicelake.llm.suffixes import window_ranks
 
 WIDTH = 400            # bytes that must repeat
 GRAM = 32              # bytes of an anchor
-BLOCK = 2 << 20        # bytes handled at a time inside a task
+BLOCK = 1 << 19        # bytes handled at a time inside a task
 CROWDED = 2000         # different stretches beyond which a bucket is split
 
 _STRETCH = "doc_id long, start long, windows int, anchor int, low int, high int, bucket long, same long"

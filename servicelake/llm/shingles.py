@@ -21,7 +21,7 @@ from servicelake.llm.documents import column_blocks, packed_bytes, read_document
 from servicelake.operators.graph import connected_components
 
 WORDS, PERCENT = 4, 85
-BLOCK = 2 << 20
+BLOCK = 1 << 18
 COUNTERS = 1 << 19   # frequencies are kept per hash class; the table's size does not depend on the data
 SLICES = 32
 CLASSES = 16         # classes by which the remaining n-grams of two sets are compared

@@ -22,7 +22,7 @@ from servicelake.sources.tables import read_table
 TRAINING_TEXTS = 20_000   # labelled texts that are learned from at most
 TERMS = 2_000             # terms of the lexicon at most, the most telling first
 BEGINNINGS = range(4, 9)  # letters of the beginnings of words that can be terms
-BLOCK = 4 << 20
+BLOCK = 1 << 19
 WINDOW = 4                # words on either side of a match that count as its context
 AROUND = ".,;:!?()[]{}<>*_#&%$|\"'«»„“”‘’"
 QUOTES = set("\"«»„“”‘’")
