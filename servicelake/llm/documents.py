@@ -12,6 +12,7 @@ from servicelake.session import scratch_path, write_table
 from servicelake.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,15 @@ def lower_ascii(text: Column) -> Column:
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and return the stored rows.
 
-    Later steps read the files, so a lost executor never repeats the steps before."""
-    return write_table(df, scratch_path(df.sparkSession, name))
+    Later steps read the files, so a lost executor never repeats the steps before, and the
+    shuffle files of the write are deleted as soon as it ends."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return write_table(df, scratch_path(df.sparkSession, name))
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def packed_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
