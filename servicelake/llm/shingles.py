@@ -151,15 +151,18 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(size("x"), size("y")) >= percent * F.greatest(size("x"), size("y"))) & (left >= _needed(size("x"), size("y"), percent))
 
 
-def _verify(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs (a, b) whose sets are similar."""
+def _verify(pairs: DataFrame, profiles: DataFrame, text: DataFrame, words: int, percent: int) -> DataFrame:
+    """Keep the pairs (a, b) whose sets are similar. Full sets are made only of texts that the class filter leaves in a pair."""
     side = lambda k: profiles.select(F.col("doc_id").alias(k), F.col("size").alias(f"size_{k}"), F.col("classes").alias(f"classes_{k}"))
     most = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     ends = ["a", "b", "component_a", "component_b"]
-    close = pairs.join(side("a"), "a").join(side("b"), "b").where(most >= _needed(F.col("size_a"), F.col("size_b"), percent))
+    close = store(pairs.join(side("a"), "a").join(side("b"), "b").where(most >= _needed(F.col("size_a"), F.col("size_b"), percent))
+                  .select(*ends, "size_a", "size_b"), "shingle-pairs")
+    paired = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
+    sets = store(text.join(paired, "doc_id", "left_semi").mapInArrow(_full_sets(words), "doc_id long, shingles array<long>"), "shingle-sets")
     full = lambda k: sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (close.select(*ends, "size_a", "size_b").join(full("a"), "a").join(full("b"), "b")
+    return (close.join(full("a"), "a").join(full("b"), "b")
             .where(100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)).select(*ends))
 
 
@@ -191,10 +194,7 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     posts = store(posts.join(common, "shingle"), "shingle-posts")
     # a document whose n-grams many others hold lies in the middle of its group, where most links are
     centre = store(posts.groupBy("doc_id").agg(F.sum("n").alias("weight")), "shingle-centres")
-    met = centre.select("doc_id")
-    sets = store(text.join(met, "doc_id", "left_semi").mapInArrow(_full_sets(words), "doc_id long, shingles array<long>"), "shingle-sets")
-
-    components = met.select("doc_id", F.col("doc_id").alias("component"))
+    components = centre.select("doc_id", F.col("doc_id").alias("component"))
     post = F.struct("doc_id", "size", "place", "component")
     for turn in range(LEADERS + 1):
         placed = posts.join(components.join(centre, "doc_id"), "doc_id")
@@ -211,7 +211,7 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
         else:
             pairs = met_at.where("x.doc_id < y.doc_id").select(
                 F.col("x.doc_id").alias("a"), F.col("x.component").alias("component_a"), F.col("y.doc_id").alias("b"), F.col("y.component").alias("component_b")).distinct()
-        components = _merge(components, _verify(pairs, profiles, sets, percent))
+        components = _merge(components, _verify(pairs, profiles, text, words, percent))
     return member.join(components.toDF("one", "component"), "one", "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.coalesce("component", "one").alias("component_id"))
 
