@@ -1,7 +1,7 @@
 """Toxicity scores from a learned lexicon, misspellings included.
 
 Terms are words, or beginnings of words, that labelled toxic texts use far more than others.
-Texts are searched for them with one edit allowed. The words around each match tell quotation
+Texts are searched for them with one edit allowed, except in words that clean texts use. The words around each match tell quotation
 and report from abuse. A logistic model weighs the counts.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from servicelake.llm.documents import column_blocks, packed_bytes, read_documents, text_bytes
-from servicelake.llm.lexicon import EXACT, Lexicon
+from servicelake.llm.lexicon import MIN_BEGINNING, MISSPELT, Lexicon
 from servicelake.llm.logistic import Logistic
 from servicelake.sources.tables import read_table
 
@@ -67,17 +67,44 @@ def learn_terms(toxic: DataFrame, clean: DataFrame) -> list[str]:
             strength[term] = n * math.log(share / base) + (m * math.log((1 - share) / (1 - base)) if m else 0)
     enough = math.log(len(used) + 1) + 1
     kept: list[str] = []
-    for term in sorted(strength, key=lambda t: (len(t.rstrip("*")), t)):  # short beginnings stand for what follows them
-        if strength[term] >= enough and not any(term.startswith(k[:-1]) for k in kept if k[-1] == "*"):
+    covering: set[str] = set()
+    # beginnings stand for longer ones once they are long enough to match misspelt; words stay, to match misspelt as a whole
+    for term in sorted(strength, key=lambda t: (len(t.rstrip("*")), t)):
+        if strength[term] >= enough and (term[-1] != "*" or not any(term[:n] + "*" in covering for n in range(MIN_BEGINNING, len(term) - 1))):
             kept.append(term)
+            covering.add(term)
     return sorted(kept, key=lambda t: -strength[t])[:TERMS]
 
 
-FEATURES = ["exact", "misspelt", "quoted", "share", "kinds"]
+def _count_misspelt(lexicon):
+    """How many toxic and clean texts of a partition have each word that matches a term only with an edit."""
+    def run(batches):
+        counts: dict[str, list[int]] = {}
+        for batch in batches:
+            for label, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = list({w.strip(AROUND) for w in data.as_py().decode().lower().split()})
+                for i in np.flatnonzero(lexicon.value.match(words) == MISSPELT).tolist():
+                    counts.setdefault(words[i], [0, 0])[int(label)] += 1
+        if counts:
+            clean, toxic = zip(*counts.values())
+            yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array(clean, pa.int64()), pa.array(toxic, pa.int64())], names=["word", "clean", "toxic"])
+    return run
+
+
+def ordinary_words(lexicon: Lexicon, training: DataFrame) -> frozenset[str]:
+    """Words close to a term that are no misspellings of it: ``training(label, data)`` has them in clean texts too."""
+    counts = training.mapInArrow(_count_misspelt(training.sparkSession.sparkContext.broadcast(lexicon)), "word string, clean long, toxic long")
+    return frozenset(r.word for r in counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+                     .where("clean >= 2 AND clean >= toxic").collect())
+
+
+FEATURES = ["plain", "misspelt", "quoted", "share", "kinds"]
 
 
 def text_features(lexicon: Lexicon, texts: list[str]) -> np.ndarray:
-    """Per text: terms in plain use, misspelt terms, terms quoted or reported, their share of words, and different terms."""
+    """Per text: terms in plain use, those of them misspelt, terms quoted or reported, their share of words, and different terms.
+
+    Misspelt terms count as plain use too."""
     split = [t.lower().split() for t in texts]
     words = list(set().union(*split)) if split else []
     verdicts = lexicon.match([w.strip(AROUND) for w in words])
@@ -91,9 +118,10 @@ def text_features(lexicon: Lexicon, texts: list[str]) -> np.ndarray:
         for i in places:
             near = own[max(0, i - WINDOW):i + WINDOW + 1]
             quoted = bool(QUOTES & set(own[i])) or any(w.strip(AROUND) in REPORTING for w in near)
-            row[2 if quoted else 0 if hits[own[i]] == EXACT else 1] += 1
+            row[2 if quoted else 0] += 1
+            row[1] += not quoted and hits[own[i]] == MISSPELT
         row[3] = len(places) / len(own)
-        row[4] = len({own[i] for i in places if hits[own[i]] == EXACT})
+        row[4] = len({own[i] for i in places})
     return np.log1p(out * [1, 1, 1, 1000, 1])
 
 
@@ -142,10 +170,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, carry: tuple[str, ...] =
     if not terms:
         training.unpersist()
         return texts.select("carried", F.lit(0.0).alias("score"))
-    lexicon = spark.sparkContext.broadcast(Lexicon(terms))
+    lexicon = Lexicon(terms)
+    lexicon.ordinary = ordinary_words(lexicon, training)
+    lexicon = spark.sparkContext.broadcast(lexicon)
     rows = training.mapInArrow(_features(lexicon), "label double, features array<double>").collect()
     training.unpersist()
-    model = Logistic(np.array([r.features for r in rows]), np.array([r.label for r in rows]))
+    features, label = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    # labelled texts may hold few misspellings, so each is learned from again as if all its terms were misspelt
+    misspelt = features.copy()
+    misspelt[:, FEATURES.index("misspelt")] = features[:, FEATURES.index("plain")]
+    model = Logistic(np.concatenate([features, misspelt]), np.concatenate([label, label]))
     return texts.mapInArrow(_scores(lexicon, model), f"carried {texts.schema['carried'].dataType.simpleString()}, score double")
 
 

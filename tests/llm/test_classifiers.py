@@ -29,6 +29,27 @@ def test_matches_are_those_within_one_edit():
         assert got == (EXACT if word in terms or word.startswith("aab") else MISSPELT if near else 0), word
 
 
+def test_beginnings_words_and_masked_letters_match_misspelt():
+    lexicon = Lexicon(["scum", "moro*", "moron", "worthle*", "idiot"])
+    words = ["mron", "wrthless", "worthless", "worhtless", "1diot", "sc*m", "scam", "morons", "marooned", "5cum", "orthless", "idiom"]
+    assert lexicon.match(words).tolist() == [MISSPELT, MISSPELT, EXACT, 0, MISSPELT, MISSPELT, 0, EXACT, 0, MISSPELT, MISSPELT, MISSPELT]
+    lexicon.ordinary = frozenset({"idiom", "worthless"})
+    assert lexicon.match(["idiom", "worthless", "1diot"]).tolist() == [0, EXACT, MISSPELT]
+
+
+def test_learned_terms_are_found_misspelt_at_their_start(documents, spark):
+    # made-up texts
+    rng = random.Random(6)
+    insults = {"idiot": "1diot", "moron": "mron", "stupid": "stpid", "worthless": "wrthless", "scum": "sc*m"}
+    plain = lambda: ["".join(rng.choices("aeghkpy", k=rng.randint(2, 7))) for _ in range(30)]
+    texts = [" ".join(plain() + (["you", rng.choice(list(insults)), rng.choice(list(insults))] if i % 4 == 0 else [])) for i in range(800)]
+    misspelt = [" ".join([*plain(), "you", wrong, wrong]) for wrong in insults.values()]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(800)], "doc_id long, quality int, toxic int")
+    scores = {r.carried.doc_id: r.score for r in toxicity_scores(documents(texts + misspelt), labels).collect()}
+    assert all(scores[800 + i] >= 0.5 for i in range(len(misspelt)))
+    assert sum(scores[i] >= 0.5 for i in range(800) if i % 4) == 0
+
+
 def test_context_tells_quotation_from_abuse():
     lexicon = Lexicon(["nastyword"])
     plain, quoted, misspelt = text_features(lexicon, ["you nastyword!", 'they said "nastyword" again', "you nastywurd"])
