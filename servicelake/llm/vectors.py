@@ -1,8 +1,8 @@
 """Near-duplicate vectors: equal labels and a cosine above a threshold.
 
 Spherical k-means on a bounded sample gives cells. Every vector belongs to its nearest cell
-and also visits cells whose border it is close to, so that pairs on either side of a border
-meet. Cosines are computed in blocks within a cell; crowded cells are split into pairs of
+and also visits cells whose border it is close to. Of two linked vectors on either side of a
+border, one is always that close, so every pair meets. Cosines are computed in blocks within a cell; crowded cells are split into pairs of
 blocks. A task returns link counts and one edge per vector towards its group, never all pairs.
 """
 
@@ -20,7 +20,7 @@ COSINE = 0.93
 SAMPLE = 20_000       # vectors that the cells are fitted on
 CELL = 2_000          # vectors per cell aimed at
 MOST_CELLS = 1_024    # beyond it cells grow and are split into blocks
-BORDER = 0.1          # distance from a border within which a vector visits the cell behind it
+PROBE = 4_096         # vectors that the work of a choice of cells is estimated on
 BLOCK = 2_048         # vectors of one block
 
 
@@ -37,12 +37,34 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def _cells_of(units: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def border_width(cosine: float) -> float:
+    """Distance from a border within which a vector visits the cell behind it: half of that between two vectors at ``cosine``."""
+    return float(np.sqrt(max(0.0, (1 - cosine) / 2)))
+
+
+def choose_cells(sample: np.ndarray, cells: int, cosine: float) -> np.ndarray:
+    """Centres of at most ``cells`` cells that leave the fewest pairs to compare, visitors included."""
+    best, least = sample[:1], np.inf
+    while True:
+        centres = fit_cells(sample, cells)
+        apart = []  # of centres that would link themselves one stays, as vectors of one would visit the other
+        for i, near in enumerate(centres @ centres.T >= cosine):
+            if not near[apart].any():
+                apart.append(i)
+        entered = _cells_of(sample[:PROBE], centres[apart], border_width(cosine))[1].mean(axis=0)
+        if (entered ** 2).sum() < least:
+            best, least = centres[apart], (entered ** 2).sum()
+        if cells == 1:
+            return best
+        cells = (cells + 1) // 2
+
+
+def _cells_of(units: np.ndarray, centres: np.ndarray, border: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's own cell, and which cells it enters (its own included)."""
     near = units @ centres.T
     own = np.argmax(near, axis=1)
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) <= 64 else np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    return own, near[np.arange(len(own)), own][:, None] - near <= BORDER * apart[own]
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    return own, near[np.arange(len(own)), own][:, None] - near <= border * apart[own] + 1e-7  # more than rounding can take away
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -64,12 +86,12 @@ def _unit_vectors(batches):
         yield pa.record_batch([batch.column(0).filter(keep), batch.column(1).filter(keep), unit.filter(keep)], names=["vec_id", "label", "unit"])
 
 
-def _assign(centres):
+def _assign(centres, border: float):
     def run(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            own, enters = _cells_of(_units(batch.column(2)), centres.value)
+            own, enters = _cells_of(_units(batch.column(2)), centres.value, border)
             row, cell = np.nonzero(enters)
             yield pa.record_batch([*(batch.column(i).take(pa.array(row)) for i in range(4)), pa.array(own[row], pa.int32()), pa.array(cell, pa.int32()),
                                    pa.array([np.flatnonzero(e).astype(np.int32) for e in enters], pa.list_(pa.int32())).take(pa.array(row))],
@@ -149,11 +171,12 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     total = same.count()
     sample = same.select("unit").sample(min(1.0, SAMPLE / total), seed=1).limit(SAMPLE).toPandas()["unit"]
     sample = np.stack(sample.tolist()) if len(sample) else np.stack([same.first()["unit"]])
-    centres = spark.sparkContext.broadcast(fit_cells(sample, min(len(sample), MOST_CELLS, total // CELL + 1)))
+    centres = spark.sparkContext.broadcast(choose_cells(sample, min(len(sample), MOST_CELLS, total // CELL + 1), cosine))
+    assign = _assign(centres, border_width(cosine))
 
-    placed = same.mapInArrow(_assign(centres), f"one long, label {same.schema['label'].dataType.simpleString()}, unit array<double>, "
+    placed = same.mapInArrow(assign, f"one long, label {same.schema['label'].dataType.simpleString()}, unit array<double>, "
                              "copies long, own int, cell int, visits array<int>")
-    sizes = same.mapInArrow(_assign(centres), placed.schema).groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    sizes = same.mapInArrow(assign, placed.schema).groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     met = (placed.join(sizes, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("one"), "blocks"))
            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 
 from servicelake.llm.licenses import PHRASES, find_statements
 from servicelake.llm.vectors import linked_vectors
@@ -61,3 +62,23 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert sum(n for n, _, _ in got.values()) >= 0.98 * sum(n for n, _, _ in want.values())
     assert sum(got[i] == want[i] for i in want) >= 0.95 * len(want)
     assert linked_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("cosine", [0.93, 0.8])
+def test_no_pair_is_missed_across_many_cells(spark, monkeypatch, cosine):
+    from servicelake.llm import vectors
+    monkeypatch.setattr(vectors, "choose_cells", lambda sample, cells, cosine: vectors.fit_cells(sample, 40))
+    rng = np.random.default_rng(7)
+    made = np.zeros((700, 32))
+    made[:, :5] = rng.normal(size=(700, 5))
+    rows = [(i, v.tolist(), i % 2) for i, v in enumerate(made)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(4)
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in linked_vectors(table, cosine).collect()} == link_by_all_pairs(rows, cosine)
+
+
+def test_cells_are_as_many_as_save_work():
+    from servicelake.llm.vectors import choose_cells
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    assert len(choose_cells(unit(rng.normal(size=(2000, 64))), 16, 0.93)) == 1
+    assert len(choose_cells(unit(np.repeat(np.eye(16), 100, axis=0) + rng.normal(size=(1600, 16)) * 0.02), 16, 0.93)) > 4
