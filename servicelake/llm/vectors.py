@@ -1,6 +1,6 @@
-"""Near-duplicate vectors: equal labels and a cosine above a threshold.
+"""Near-duplicate vectors: equal labels, equal lengths and a cosine above a threshold.
 
-Spherical k-means on a bounded sample gives cells. Every vector belongs to its nearest cell
+Each length has cells of its own. Spherical k-means on a bounded sample gives cells. Every vector belongs to its nearest cell
 and also visits cells whose border it is close to. Of two linked vectors on either side of a
 border, one is always that close, so every pair meets. Cosines are computed in blocks within a cell; crowded cells are split into pairs of
 blocks. A task returns link counts and one edge per vector towards its group, never all pairs.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from servicelake.llm.documents import store
@@ -87,15 +88,22 @@ def _unit_vectors(batches):
 
 
 def _assign(centres, border: float):
+    """``centres``: per length, the number of its first cell and its centres. Other lengths are one cell each, numbered below 0."""
     def run(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            own, enters = _cells_of(_units(batch.column(2)), centres.value, border)
-            row, cell = np.nonzero(enters)
-            yield pa.record_batch([*(batch.column(i).take(pa.array(row)) for i in range(4)), pa.array(own[row], pa.int32()), pa.array(cell, pa.int32()),
-                                   pa.array([np.flatnonzero(e).astype(np.int32) for e in enters], pa.list_(pa.int32())).take(pa.array(row))],
-                                  names=["one", "label", "unit", "copies", "own", "cell", "visits"])
+            lengths = pc.list_value_length(batch.column(2))
+            for n in lengths.unique().to_pylist():
+                part = batch.filter(pc.equal(lengths, n))
+                if n in centres.value:
+                    first, of_length = centres.value[n]
+                    own, enters = _cells_of(_units(part.column(2)), of_length, border)
+                else:
+                    first, own, enters = -n, np.zeros(part.num_rows, int), np.ones((part.num_rows, 1), bool)
+                row, cell = np.nonzero(enters)
+                visits = pa.array([(np.flatnonzero(e) + first).astype(np.int32) for e in enters], pa.list_(pa.int32()))
+                yield pa.record_batch([*(part.column(i).take(pa.array(row)) for i in range(4)), pa.array(own[row] + first, pa.int32()),
+                                       pa.array(cell + first, pa.int32()), visits.take(pa.array(row))],
+                                      names=["one", "label", "unit", "copies", "own", "cell", "visits"])
     return run
 
 
@@ -154,24 +162,26 @@ def _compare(cosine: float):
 def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vectors(vec_id, embedding, label)`` -> ``(vec_id, n_links, component_id, kept)``, one row per vector.
 
-    Vectors link when their labels are equal and their cosine, in double precision, reaches ``cosine``. Those
-    that are null or zero, or hold null or non-finite parts, and those without a label link with nothing, and
-    so do vectors of other lengths than the most common one. ``kept`` marks one vector of each component.
-    ``vec_id`` is unique."""
+    Vectors link when their labels and lengths are equal and their cosine, in double precision, reaches ``cosine``.
+    Those that are null or zero, or hold null or non-finite parts, and those without a label link with nothing.
+    ``kept`` marks one vector of each component. ``vec_id`` is unique."""
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("v"))
     units = rows.where("label IS NOT NULL AND size(v) > 0").mapInArrow(
         _unit_vectors, f"vec_id long, label {rows.schema['label'].dataType.simpleString()}, unit array<double>")
-    length = units.groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    if not length:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    units = units.where(F.size("unit") == length[0]["n"])
     same = store(units.groupBy("label", "unit").agg(F.min("vec_id").alias("one"), F.count(F.lit(1)).alias("copies"))
                  .select("one", "label", "unit", "copies"), "vectors")
     total = same.count()
+    if not total:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = same.select("unit").sample(min(1.0, SAMPLE / total), seed=1).limit(SAMPLE).toPandas()["unit"]
-    sample = np.stack(sample.tolist()) if len(sample) else np.stack([same.first()["unit"]])
-    centres = spark.sparkContext.broadcast(choose_cells(sample, min(len(sample), MOST_CELLS, total // CELL + 1), cosine))
+    centres, first = {}, 0
+    for n, part in sample.groupby(sample.map(len)):
+        cells = min(len(part), MOST_CELLS, total * len(part) // len(sample) // CELL + 1)
+        if cells > 1:
+            centres[n] = first, choose_cells(np.stack(part.tolist()), cells, cosine)
+            first += len(centres[n][1])
+    centres = spark.sparkContext.broadcast(centres)
     assign = _assign(centres, border_width(cosine))
 
     placed = same.mapInArrow(assign, f"one long, label {same.schema['label'].dataType.simpleString()}, unit array<double>, "

@@ -82,3 +82,18 @@ def test_cells_are_as_many_as_save_work():
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
     assert len(choose_cells(unit(rng.normal(size=(2000, 64))), 16, 0.93)) == 1
     assert len(choose_cells(unit(np.repeat(np.eye(16), 100, axis=0) + rng.normal(size=(1600, 16)) * 0.02), 16, 0.93)) > 4
+
+
+def test_vectors_of_every_length_are_compared(spark, monkeypatch):
+    from servicelake.llm import vectors
+    monkeypatch.setattr(vectors, "CELL", 20)
+    monkeypatch.setattr(vectors, "choose_cells", lambda sample, cells, cosine: vectors.fit_cells(sample, cells))
+    rng = np.random.default_rng(9)
+    by_length = {n: [(1000 * n + i, v.tolist(), i % 2) for i, v in enumerate(rng.normal(size=(count, n)))] for n, count in ((3, 120), (4, 150), (6, 2))}
+    by_length[6][1] = (6001, by_length[6][0][1], 0)
+    table = spark.createDataFrame(sum(by_length.values(), []), "vec_id long, embedding array<double>, label int").repartition(4)
+    want = {}
+    for rows in by_length.values():
+        want |= link_by_all_pairs(rows, 0.93)
+    assert want[6001] == (1, 6000, False)
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in linked_vectors(table).collect()} == want
