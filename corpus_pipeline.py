@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from servicelake.llm.copies import mark_copies
-from servicelake.llm.documents import read_documents, store
+from servicelake.llm.documents import read_documents, store, text_or_empty
 from servicelake.llm.packing import pack
 from servicelake.llm.passages import cut_repeats, whole_characters
 from servicelake.llm.shingles import linked_documents
@@ -33,9 +33,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by similar wording. Documents without an id stay."""
-    linked = linked_documents(docs.where("doc_id IS NOT NULL"), NEAR_WORDS, NEAR_PERCENT)
-    return docs.join(linked.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that is linked by similar wording. Documents without an id stay.
+
+    Ids may be repeated: documents are told apart by a hash of id and text together."""
+    key = F.xxhash64("doc_id", text_or_empty())
+    linked = linked_documents(docs.where("doc_id IS NOT NULL").select(key.alias("doc_id"), "text"), NEAR_WORDS, NEAR_PERCENT)
+    others = linked.where("doc_id != component_id").select(F.col("doc_id").alias("key"))
+    return docs.withColumn("key", F.when(F.col("doc_id").isNotNull(), key)).join(others, "key", "left_anti").select(docs.columns)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

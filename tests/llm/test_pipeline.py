@@ -26,6 +26,14 @@ def test_stages_keep_the_columns_and_clean_documents(spark, small_dir, documents
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_a_near_copy_takes_no_other_text_of_its_id_along(spark, small_dir, documents):
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(n))
+    base, unique = words(200), words(200)
+    kept = [r.text for r in pipeline.drop_near_copies(spark, documents([(1, base), (7, base + " more"), (7, unique), (None, base)]), small_dir).collect()]
+    assert unique in kept and len(kept) == 3
+
+
 def test_whole_run(spark, small_dir):
     packed = pipeline.run(spark, small_dir)
     assert packed.count() > 100 and packed.agg({"length": "max"}).first()[0] <= 4096
