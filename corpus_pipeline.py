@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from servicelake.llm.copies import mark_copies
 from servicelake.llm.documents import read_documents, store, text_or_empty
 from servicelake.llm.packing import pack
-from servicelake.llm.passages import cut_repeats, whole_characters
+from servicelake.llm.passages import cut_repeats
 from servicelake.llm.shingles import linked_documents
 from servicelake.llm.toxicity import toxicity_scores
 from servicelake.llm.vocabulary import tokenizer_path
@@ -44,8 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that stand in more than one place out of the texts; every document stays. Null texts become empty."""
-    cut = cut_repeats(docs, PASSAGE_BYTES, tuple(c for c in docs.columns if c != "text"))
-    text = whole_characters(F.col("kept"))
+    cut = cut_repeats(docs, PASSAGE_BYTES, tuple(c for c in docs.columns if c != "text"), characters=True)
+    text = F.col("kept").cast("string")
     changed = F.when(F.col("n_removed") > 0, F.char_length(text)).otherwise(F.col("carried.n_chars"))
     return cut.select(*((text if c == "text" else changed if c == "n_chars" else F.col(f"carried.`{c}`")).alias(c) for c in docs.columns))
 

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from servicelake.llm.documents import column_blocks, packed_bytes, read_documents, store, text_bytes, text_or_empty
 from servicelake.llm.suffixes import window_ranks
@@ -216,43 +216,48 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return found
 
 
-def _cut(batches):
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone``, with all bytes of each UTF-8 character that loses any."""
+    starts = (data & 0xC0) != 0x80
+    return np.logical_or.reduceat(gone, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+
+
+def _cut(characters: bool):
     """(carried, bytes, spans) -> the bytes outside the spans, with counts."""
-    for batch in batches:
-        data, offsets = packed_bytes(batch.column(1))
-        for first, last in column_blocks(offsets, BLOCK):
-            rows = []
-            for i in range(first, last):
-                own, spans = data[offsets[i]:offsets[i + 1]], batch.column(2)[i]
-                size, removed, runs = len(own), 0, 0
-                if spans.is_valid and len(spans):
-                    edges = np.zeros(size + 1, np.int64)
-                    np.add.at(edges, spans.values.field(0).to_numpy(), 1)
-                    np.add.at(edges, spans.values.field(1).to_numpy(), -1)
-                    gone = np.cumsum(edges[:-1]) > 0
-                    removed, runs = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                    own = own[~gone]
-                rows.append((size, removed, runs, own.tobytes()))
-            yield pa.record_batch([batch.column(0)[first:last], *(pa.array(c, t) for c, t in zip(
-                zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], names=["carried", "n_bytes", "n_removed", "n_spans", "kept"])
-
-
-def cut_repeats(docs: DataFrame, width: int = WIDTH, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    def run(batches):
+        for batch in batches:
+            data, offsets = packed_bytes(batch.column(1))
+            for first, last in column_blocks(offsets, BLOCK):
+                rows = []
+                for i in range(first, last):
+                    own, spans = data[offsets[i]:offsets[i + 1]], batch.column(2)[i]
+                    size, removed, runs = len(own), 0, 0
+                    if spans.is_valid and len(spans):
+                        edges = np.zeros(size + 1, np.int64)
+                        np.add.at(edges, spans.values.field(0).to_numpy(), 1)
+                        np.add.at(edges, spans.values.field(1).to_numpy(), -1)
+                        gone = np.cumsum(edges[:-1]) > 0
+                        if characters:
+                            gone = _whole_characters(own, gone)
+                        removed, runs = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+                        own = own[~gone]
+                    rows.append((size, removed, runs, own.tobytes()))
+                yield pa.record_batch([batch.column(0)[first:last], *(pa.array(c, t) for c, t in zip(
+                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], names=["carried", "n_bytes", "n_removed", "n_spans", "kept"])
+    return run
+
+
+def cut_repeats(docs: DataFrame, width: int = WIDTH, carry: tuple[str, ...] = ("doc_id",), characters: bool = False) -> DataFrame:
     """``docs(doc_id, text)`` -> ``(carried, n_bytes, n_removed, n_spans, kept)``, one row per text.
 
     ``kept`` holds the bytes that are left, ``n_spans`` the number of unbroken removed runs and ``carried`` the columns
-    named by ``carry``. Ids may be null or repeated: texts are told apart by a hash of id and text together."""
+    named by ``carry``. With ``characters``, a character that loses a byte goes as a whole, so ``kept`` is text. Ids may be null or repeated: texts are told apart by a hash of id and text together."""
     key = F.xxhash64("doc_id", text_or_empty())
     spans = repeated_spans(docs.select(key.alias("doc_id"), "text"), width).distinct() \
         .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")).withColumnRenamed("doc_id", "key")
     rows = docs.select(key.alias("key"), F.struct(*carry).alias("carried"), text_bytes().alias("data"))
     joined = rows.join(spans, "key", "left").select("carried", "data", "spans")
-    return joined.mapInArrow(_cut, f"carried {joined.schema['carried'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
-
-
-def whole_characters(data: Column) -> Column:
-    """Bytes cut out of UTF-8 text as text again; parts of characters at the cuts go."""
-    return F.translate(F.make_valid_utf8(data.cast("string")), "\ufffd", "")
+    return joined.mapInArrow(_cut(characters), f"carried {joined.schema['carried'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

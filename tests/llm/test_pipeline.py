@@ -34,6 +34,15 @@ def test_a_near_copy_takes_no_other_text_of_its_id_along(spark, small_dir, docum
     assert unique in kept and len(kept) == 3
 
 
+def test_cutting_passages_leaves_other_characters_alone(spark, small_dir, documents):
+    # made-up text with replacement characters, as badly decoded pages have them
+    passage = "é" + "".join(random.Random(5).choices("abcdefgh ", k=300)) + "é"
+    texts = ["caf\ufffd au lait", "one \ufffd " + passage + " \ufffd two", "three è" + passage[1:-1] + "è four"]
+    rows = {r.doc_id: r for r in pipeline.cut_passages(spark, documents(texts), small_dir).collect()}
+    assert [rows[i].text for i in range(3)] == [texts[0], "one \ufffd é \ufffd two", "three è four"]
+    assert all(r.n_chars == len(r.text) for r in rows.values())
+
+
 def test_whole_run(spark, small_dir):
     packed = pipeline.run(spark, small_dir)
     assert packed.count() > 100 and packed.agg({"length": "max"}).first()[0] <= 4096
