@@ -67,3 +67,17 @@ def column_blocks(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, last
         first = last
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Runs of bytes for which the 256 flags ``inside`` hold, cut at the borders of values.
+
+    Returns the words, the value each stands in and where each starts in ``data``."""
+    held = np.concatenate([[False], inside[data], [False]])
+    borders = np.unique(offsets[1:-1])
+    cuts = borders[held[borders] & held[borders + 1]]  # a word ends where the next value's first one starts
+    starts = np.sort(np.concatenate([np.flatnonzero(held[1:] & ~held[:-1]), cuts]))
+    ends = np.sort(np.concatenate([np.flatnonzero(held[:-1] & ~held[1:]), cuts]))
+    at = np.concatenate([[0], np.cumsum(ends - starts)])
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(data[held[1:-1]])])
+    return words, np.searchsorted(offsets, starts, "right") - 1, starts
