@@ -19,36 +19,92 @@ LEAST_DOCUMENTS = 3     # of a language that hold a term
 SCALE = 1_000_000_000   # what all shares of a source sum up to, smoothing aside
 TOP_TERMS = 200
 TEXT = 16 << 20         # bytes whose terms are counted at once
+HELD = 100_000          # rows of one term that are kept apart before they are summed by source
 ROWS, COLUMNS = 32, 4_096  # sources and terms of one block of the matrix
 SYMBOLS = np.arange(256, dtype=np.uint8)
 LETTERS = (SYMBOLS >= 128) | ((SYMBOLS | 32) >= ord("a")) & ((SYMBOLS | 32) <= ord("z"))
 LOWERED = np.where((SYMBOLS >= ord("A")) & (SYMBOLS <= ord("Z")), SYMBOLS | 32, SYMBOLS)
 
-COUNTS = "lang string, source string, term string, n long, documents long"
+COUNTS = "lang string, term string, documents long, sources array<string>, n array<long>"
+CELLS = "lang string, source string, term string, n long, lang_n long, first boolean"
 BLOCK = "lang string, source string, part string, item string, value long, priced long, rest long, terms long"
 
 
 def _count_terms(batches):
-    """``(lang, source, text)`` -> occurrences and documents of each term, per block of texts."""
+    """``(lang, source, text)`` -> documents and occurrences by source of each term, per block of texts."""
     for batch in batches:
         lang, source = (batch.column(i).dictionary_encode() for i in (0, 1))
-        _, sample, of_row = np.unique(lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy(),
-                                      return_index=True, return_inverse=True)  # a row of each pair, and the pair of each row
+        lang_of, source_of = (column.indices.to_numpy().astype(np.int64) for column in (lang, source))
         data, offsets = packed_bytes(batch.column(2))
         for first, last in column_blocks(offsets, TEXT):
-            ends = offsets[first:last + 1] - offsets[first]
-            words, row, _ = split_words(LOWERED[data[offsets[first]:offsets[last]]], ends, LETTERS)
+            words, row, _ = split_words(LOWERED[data[offsets[first]:offsets[last]]], offsets[first:last + 1] - offsets[first], LETTERS)
             coded = words.dictionary_encode()
-            size, code = max(len(coded.dictionary), 1), coded.indices.to_numpy().astype(np.int64)
-            in_row, n = np.unique(row * size + code, return_counts=True)
-            key, at = np.unique(of_row[first + in_row // size] * size + in_row % size, return_inverse=True)
+            terms, sources = max(len(coded.dictionary), 1), len(source.dictionary)
+            # occurrences per document, then per language, term and source
+            in_row, n = np.unique(row * terms + coded.indices.to_numpy(), return_counts=True)
+            row = first + in_row // terms
+            key, at = np.unique((lang_of[row] * terms + in_row % terms) * sources + source_of[row], return_inverse=True)
             total = np.zeros(len(key), np.int64)
             np.add.at(total, at, n)
-            like = pa.array(sample[key // size])
-            yield pa.record_batch([batch.column(0).take(like), batch.column(1).take(like),
-                                   coded.dictionary.take(pa.array(key % size)).cast(pa.binary()).cast(pa.string()),
-                                   pa.array(total), pa.array(np.bincount(at, minlength=len(key)))],
-                                  names=["lang", "source", "term", "n", "documents"])
+            term, start = np.unique(key // sources, return_index=True)
+            start = np.append(start, len(key))
+            documents = np.add.reduceat(np.bincount(at), start[:-1]) if len(key) else total
+            lists = [pa.ListArray.from_arrays(pa.array(start, pa.int32()), v) for v in (source.dictionary.take(pa.array(key % sources)), pa.array(total))]
+            yield pa.record_batch([lang.dictionary.take(pa.array(term // terms)), coded.dictionary.take(pa.array(term % terms)).cast(pa.binary()).cast(pa.string()),
+                                   pa.array(documents, pa.int64()), *lists], names=["lang", "term", "documents", "sources", "n"])
+
+
+def _sum_terms(batches):
+    """Counts with equal terms side by side -> one row per language, source and term that enough documents hold."""
+    held = None
+    for batch in batches:
+        source, n = batch.column(3), batch.column(4)
+        row = np.repeat(np.arange(len(source)), pc.list_value_length(source).to_numpy())
+        first = np.diff(row, prepend=-1) > 0  # the documents of a row count once
+        rows = pa.table({"term": batch.column(1).take(pa.array(row)), "lang": batch.column(0).take(pa.array(row)), "source": source.flatten(),
+                         "n": n.flatten(), "documents": np.where(first, batch.column(2).to_numpy()[row], 0)})
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        border = _terms(rows)[1][-1]  # the last term may go on in the next batch
+        yield from _summed(rows[:border]).to_batches()
+        held = rows[border:].combine_chunks()
+        if len(held) > HELD:
+            held = _by_source(held)
+    if held is not None:
+        yield from _summed(held).to_batches()
+
+
+def _terms(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each row's term, and the row at which each term begins."""
+    changes = np.ones(len(rows), np.int64)
+    for i, column in enumerate(("term", "lang")):
+        values = rows[column].combine_chunks()
+        other = pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+        changes[1:] = other if i == 0 else changes[1:] | other
+    return np.cumsum(changes) - 1, np.flatnonzero(changes)
+
+
+def _by_source(rows: pa.Table) -> pa.Table:
+    """Counts of the same source summed up, terms in their order."""
+    source = rows["source"].combine_chunks().dictionary_encode()
+    key, like, at = np.unique(_terms(rows)[0] * len(source.dictionary) + source.indices.to_numpy(), return_index=True, return_inverse=True)
+    out = rows.select(["term", "lang", "source"]).take(pa.array(like))
+    for column in ("n", "documents"):
+        total = np.zeros(len(key), np.int64)
+        np.add.at(total, at, rows[column].to_numpy())
+        out = out.append_column(column, pa.array(total))
+    return out
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("lang_n", pa.int64()), ("first", pa.bool_())])
+    if not len(rows):
+        return schema.empty_table()
+    rows = _by_source(rows)
+    term, start = _terms(rows)
+    documents, lang_n = (np.add.reduceat(rows[c].to_numpy(), start)[term] for c in ("documents", "n"))
+    first = np.zeros(len(rows), bool)
+    first[start] = True
+    return pa.table([rows["lang"], rows["source"], rows["term"], rows["n"], lang_n, first], schema=schema).filter(pa.array(documents >= LEAST_DOCUMENTS))
 
 
 def share(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -141,12 +197,9 @@ def source_differences(documents: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     ASCII, A-Z lower-cased; those in fewer than ``LEAST_DOCUMENTS`` documents of the language do not count. Null texts,
     languages and sources are empty ones. A source without terms is compared like any other."""
     named = documents.select(text_or_empty("lang").alias("lang"), text_or_empty("source").alias("source"), text_bytes().alias("text"))
-    of_term = Window.partitionBy("lang", "term")
-    counts = (named.mapInArrow(_count_terms, COUNTS).repartition("lang", "term")
-              .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-              .select("lang", "source", "term", "n", F.sum("documents").over(of_term).alias("documents"), F.sum("n").over(of_term).alias("lang_n"),
-                      (F.row_number().over(of_term.orderBy("source")) == 1).alias("first")))
-    cells = store(counts.where(F.col("documents") >= LEAST_DOCUMENTS).drop("documents"), "terms")
+    counts = named.mapInArrow(_count_terms, COUNTS).repartition("term", "lang") \
+        .sortWithinPartitions(F.xxhash64("term", "lang"), "term", "lang")  # numbers first, as they compare faster
+    cells = store(counts.mapInArrow(_sum_terms, CELLS), "terms")
     per_source = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count_if("first").alias("terms"))
     sources = store(named.select("lang", "source").distinct().join(per_source, ["lang", "source"], "left").na.fill(0), "sources")
     per_lang = sources.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.sum("terms").alias("terms"), F.ceil(F.count(F.lit(1)) / ROWS).alias("sides"))
