@@ -13,6 +13,9 @@ One module per operation. Each has a general function over DataFrames and a quer
 * ``licenses``     -- licence statements found by rare words and positions.
 * ``bytepairs``    -- byte-pair encoding and decoding.
 * ``packing``      -- documents packed into fixed-length token sequences.
+* ``collocations`` -- phrases that stand together more often than their parts explain.
+* ``divergence``   -- sources of a language compared by their wording.
+* ``neighbours``   -- nearest vectors found through a forest of trees.
 
 ``documents`` holds readers and helpers that these modules share.
 """

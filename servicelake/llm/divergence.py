@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from servicelake.llm.documents import column_blocks, packed_bytes, read_documents, split_words, store, text_bytes, text_or_empty
+from servicelake.llm.documents import LOWERED, SYMBOLS, column_blocks, packed_bytes, read_documents, split_words, store, text_bytes, text_or_empty
 
 LEAST_DOCUMENTS = 3     # of a language that hold a term
 SCALE = 1_000_000_000   # what all shares of a source sum up to, smoothing aside
@@ -21,9 +21,7 @@ TOP_TERMS = 200
 TEXT = 16 << 20         # bytes whose terms are counted at once
 HELD = 100_000          # rows of one term that are kept apart before they are summed by source
 ROWS, COLUMNS = 32, 4_096  # sources and terms of one block of the matrix
-SYMBOLS = np.arange(256, dtype=np.uint8)
 LETTERS = (SYMBOLS >= 128) | ((SYMBOLS | 32) >= ord("a")) & ((SYMBOLS | 32) <= ord("z"))
-LOWERED = np.where((SYMBOLS >= ord("A")) & (SYMBOLS <= ord("Z")), SYMBOLS | 32, SYMBOLS)
 
 COUNTS = "lang string, term string, documents long, sources array<string>, n array<long>"
 CELLS = "lang string, source string, term string, n long, lang_n long, first boolean"

@@ -12,6 +12,8 @@ from servicelake.session import scratch_path, write_table
 from servicelake.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SYMBOLS = np.arange(256, dtype=np.uint8)
+LOWERED = np.where((SYMBOLS >= ord("A")) & (SYMBOLS <= ord("Z")), SYMBOLS | 32, SYMBOLS)  # a byte -> the same, A-Z lower-cased
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
