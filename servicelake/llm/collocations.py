@@ -25,8 +25,8 @@ LEAST = 30               # occurrences of a phrase
 COVERED = (4, 5)         # a phrase goes if so large a share of it lies in one longer phrase
 SCALE = 2_000_000
 TOP = 2_000
-TEXT = 16 << 20          # bytes of text in one automaton
-RANGE = 24 << 20         # bytes of text whose sequences one range holds on average
+TEXT = 5 << 20           # bytes of text in one automaton
+RANGE = 16 << 20         # bytes of text whose sequences one range holds on average
 SAMPLED_TEXT = 16 << 20  # bytes of text that the borders are taken from; they affect balance, not results
 SAMPLED = 65_536
 BREAKS = np.isin(SYMBOLS, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -161,7 +161,7 @@ def _automata(borders):
                 # number all names in their order, those of the borders included
                 langs, of_lang = _in_order(lang.dictionary, [b[0] for b in borders.value])
                 words, of_word = _in_order(words, [w for b in borders.value for w in b[1]])
-                path = np.column_stack([of_lang[path[:, 0]], np.where(path[:, 1:] < 0, -1, of_word[path[:, 1:]])]).astype(np.int32)
+                path = np.column_stack([of_lang[path[:, 0]], np.where(path[:, 1:] < 0, np.int32(-1), of_word[path[:, 1:]])])
                 size = max(len(langs), len(words)) + 2
                 path, weights = order_paths(path, np.ones(len(path), np.int64))
                 high, low = _keys(path, size)
@@ -189,8 +189,8 @@ def _in_order(names: pa.Array, more: list[bytes]) -> tuple[pa.Array, np.ndarray]
     """The distinct names sorted, and the place of each given one among them."""
     coded = pa.concat_arrays([names.cast(pa.large_binary()), pa.array(more, pa.large_binary())]).dictionary_encode()
     order = pc.sort_indices(coded.dictionary).to_numpy()
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
     return coded.dictionary.take(pa.array(order)), place[coded.indices.to_numpy()]
 
 
