@@ -20,7 +20,6 @@ from servicelake.llm.logistic import Logistic
 from servicelake.sources.tables import read_table
 
 TRAINING_TEXTS = 20_000   # labelled texts that are learned from at most
-TERMS = 2_000             # terms of the lexicon at most, the most telling first
 BEGINNINGS = range(4, 9)  # letters of the beginnings of words that can be terms
 BLOCK = 1 << 19
 WINDOW = 4                # words on either side of a match that count as its context
@@ -73,7 +72,7 @@ def learn_terms(toxic: DataFrame, clean: DataFrame) -> list[str]:
         if strength[term] >= enough and (term[-1] != "*" or not any(term[:n] + "*" in covering for n in range(MIN_BEGINNING, len(term) - 1))):
             kept.append(term)
             covering.add(term)
-    return sorted(kept, key=lambda t: -strength[t])[:TERMS]
+    return sorted(kept, key=lambda t: -strength[t])
 
 
 def _count_misspelt(lexicon):
@@ -136,13 +135,12 @@ def _features(lexicon):
 
 
 def _scores(lexicon, model):
-    def run(batches):
-        for batch in batches:
-            _, offsets = packed_bytes(batch.column(1))
-            for first, last in column_blocks(offsets, BLOCK):
-                rows = text_features(lexicon.value, [x.decode() for x in batch.column(1)[first:last].to_pylist()])
-                yield pa.record_batch([batch.column(0)[first:last], pa.array(model.score(rows))], names=["carried", "score"])
-    return run
+    """A column function from a text's bytes to its score. Only the bytes go to the worker; other columns stay where they are."""
+    def score(data: pa.Array) -> pa.Array:
+        _, offsets = packed_bytes(data)
+        return pa.array(np.concatenate([model.score(text_features(lexicon.value, [x.decode() for x in data[first:last].to_pylist()]))
+                                        for first, last in column_blocks(offsets, BLOCK)] or [np.zeros(0)]), pa.float64())
+    return F.arrow_udf(score, "double")
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -180,7 +178,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, carry: tuple[str, ...] =
     misspelt = features.copy()
     misspelt[:, FEATURES.index("misspelt")] = features[:, FEATURES.index("plain")]
     model = Logistic(np.concatenate([features, misspelt]), np.concatenate([label, label]))
-    return texts.mapInArrow(_scores(lexicon, model), f"carried {texts.schema['carried'].dataType.simpleString()}, score double")
+    return texts.select("carried", _scores(lexicon, model)("data").alias("score"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ def test_a_near_copy_takes_no_other_text_of_its_id_along(spark, small_dir, docum
     assert unique in kept and len(kept) == 3
 
 
+def test_near_copies_leave_columns_of_any_name_alone(spark, small_dir, documents):
+    from pyspark.sql import functions as F
+    docs = documents(["one text", "another text"]).select("*", F.col("doc_id").alias("key"), F.lit("x").alias("row"))
+    assert {(r.doc_id, r.key, r.row) for r in pipeline.drop_near_copies(spark, docs, small_dir).collect()} == {(0, 0, "x"), (1, 1, "x")}
+
+
 def test_cutting_passages_leaves_other_characters_alone(spark, small_dir, documents):
     # made-up text with replacement characters, as badly decoded pages have them
     passage = "é" + "".join(random.Random(5).choices("abcdefgh ", k=300)) + "é"
