@@ -39,7 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     key = F.xxhash64("doc_id", text_or_empty())
     linked = linked_documents(docs.where("doc_id IS NOT NULL").select(key.alias("doc_id"), "text"), NEAR_WORDS, NEAR_PERCENT)
     others = linked.where("doc_id != component_id").select(F.col("doc_id").alias("key"))
-    return docs.withColumn("key", F.when(F.col("doc_id").isNotNull(), key)).join(others, "key", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.when(F.col("doc_id").isNotNull(), key).alias("key"))  # whatever columns the documents have
+    return rows.join(others, "key", "left_anti").select("row.*")
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
