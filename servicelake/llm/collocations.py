@@ -26,7 +26,7 @@ COVERED = (4, 5)         # a phrase goes if so large a share of it lies in one l
 SCALE = 2_000_000
 TOP = 2_000
 TEXT = 5 << 20           # bytes of text in one automaton
-RANGE = 16 << 20         # bytes of text whose sequences one range holds on average
+RANGE = 10 << 20         # bytes of text whose sequences one range holds on average
 SAMPLED_TEXT = 16 << 20  # bytes of text that the borders are taken from; they affect balance, not results
 SAMPLED = 65_536
 BREAKS = np.isin(SYMBOLS, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))

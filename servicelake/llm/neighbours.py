@@ -28,6 +28,7 @@ EVERY = 20           # one vector in so many is a query
 TREES = 4
 RECALL = 0.97        # share of neighbours in opened leaves, measured on the sample
 SAMPLE = 50_000      # vectors that the trees are fitted on
+SAMPLE_BYTES = 64 << 20  # of very long vectors, fewer are sampled
 PROBES = 256         # sampled queries that set the number of leaves to open
 LEAF = 1_024         # vectors per leaf aimed at
 LEAST_SAMPLED = 16   # sampled vectors per leaf at least; beyond SAMPLE * LEAF / 16 vectors, leaves grow
@@ -45,6 +46,7 @@ class Forest:
     children: np.ndarray
     roots: list[int]
     leaves: int
+    sample: np.ndarray
     opened: int = 1
 
     @classmethod
@@ -73,7 +75,7 @@ class Forest:
 
         roots = [grow(np.arange(len(points))) for _ in range(trees)]
         width = points.shape[1]
-        return cls(first, reach, np.reshape(normals, (-1, width)), np.array(borders), np.reshape(children, (-1, 2)).astype(int), roots, leaves)
+        return cls(first, reach, np.reshape(normals, (-1, width)), np.array(borders), np.reshape(children, (-1, 2)).astype(int), roots, leaves, sample)
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
@@ -105,8 +107,20 @@ class Forest:
             found.append(opened)
         return found
 
-    def measure(self, sample: np.ndarray, k: int, recall: float, rng) -> None:
+    def least(self, queries: np.ndarray, leaves: list[list[int]], k: int) -> np.ndarray:
+        """A product that the ``k`` nearest found reach: as many sampled vectors in a query's leaves do, the query itself aside."""
+        out, places = np.full(len(queries), -np.inf), self.places(self.sample) - self.first
+        for row, (query, opened) in enumerate(zip(queries, leaves)):
+            met = np.zeros(self.leaves, bool)
+            met[np.array(opened) - self.first] = True
+            near = (self.sample @ query)[met[places].any(axis=1)]
+            if len(near) > k:
+                out[row] = np.partition(near, -k - 1)[-k - 1]
+        return out
+
+    def measure(self, k: int, recall: float, rng) -> None:
         """Set how many leaves to open for ``recall`` of each probe's ``k`` nearest sampled vectors."""
+        sample = self.sample
         probes = rng.choice(len(sample), min(PROBES, len(sample)), replace=False)
         near = sample[probes] @ sample.T
         near[np.arange(len(probes)), probes] = -np.inf
@@ -131,20 +145,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def _leaves_of(forests, searching: bool):
-    """Add ``leaves``: the one of each tree that holds a vector, or those that it opens as a query."""
+def _leaves_of(forests, k: int = 0):
+    """Add ``leaves``: the one of each tree that holds a vector, or those that it opens as a query for ``k`` others.
+
+    ``least`` is a product that all nearest vectors found will reach."""
     def run(batches):
         for batch in batches:
             lengths = pc.list_value_length(batch.column(1))
             for n in lengths.unique().to_pylist():
                 part, forest = batch.filter(pc.equal(lengths, n)), forests.value.get(n)
+                least = np.full(part.num_rows, -np.inf)
                 if forest is None:  # a length too rare for the sample is one leaf, numbered below 0
                     leaves = [[-n]] * part.num_rows
-                elif searching:
-                    leaves = forest.search(_matrix(part.column(1)), forest.opened)
+                elif k:
+                    queries = _matrix(part.column(1))
+                    leaves = forest.search(queries, forest.opened)
+                    least = forest.least(queries, leaves, k)
                 else:
                     leaves = forest.places(_matrix(part.column(1))).tolist()
-                yield pa.record_batch([*part.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "v", "leaves"])
+                yield pa.record_batch([*part.columns, pa.array(least), pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "v", "least", "leaves"])
     return run
 
 
@@ -157,14 +176,18 @@ def _rank(k: int):
         ids, vectors = table.column("vec_id").to_numpy(), _matrix(table.column("v").combine_chunks())
         asking, held = np.flatnonzero(asks), np.flatnonzero(~asks)
         held = held[np.argsort(ids[held])]
+        reached = table.column("least").to_numpy()
         out = []
         for start in range(0, len(asking), 256) if len(held) else ():
             rows = asking[start:start + 256]
             near = vectors[rows] @ vectors[held].T
             near[ids[rows][:, None] == ids[held][None]] = -np.inf
-            if len(held) > k:  # products in bulk round differently from place to place, so near ties stay in
-                least = np.partition(near, -k, axis=1)[:, -k]
-                near[near < (least - 1e-9 * np.abs(near, where=np.isfinite(near), out=np.zeros_like(near)).max(axis=1))[:, None]] = -np.inf
+            least = reached[rows]
+            if len(held) > k:
+                least = np.maximum(least, np.partition(near, -k, axis=1)[:, -k])
+            # products in bulk round differently from place to place, so near ties stay in
+            rounding = 1e-9 * np.linalg.norm(vectors[rows], axis=1) * np.linalg.norm(vectors[held], axis=1).max()
+            near[near < (least - rounding)[:, None]] = -np.inf
             i, j = np.nonzero(near > -np.inf)
             score = (vectors[rows[i]] * vectors[held[j]]).sum(axis=1)
             order = np.lexsort((j, -score, i))
@@ -198,16 +221,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
     sample = held.select("v").sample(min(1.0, SAMPLE / max(total, 1)), seed=1).limit(SAMPLE).toPandas()["v"]
     for n, part in sample.groupby(sample.map(len)):
         if n in lengths:
-            points = np.stack(part.tolist())
+            points = np.stack(part.tolist())[:SAMPLE_BYTES // (8 * n)]
             forest = Forest.fit(points, lengths[n].total, float(np.sqrt(lengths[n].squared)), first, trees, rng)
-            forest.measure(points, k, recall, rng)
+            forest.measure(k, recall, rng)
             forests[n], first = forest, first + forest.leaves
     forests = spark.sparkContext.broadcast(forests)
 
-    in_leaves = "vec_id long, v array<double>, leaves array<long>"
-    opened = store(sound(queries).select("vec_id", "v").mapInArrow(_leaves_of(forests, True), in_leaves), "opened-leaves")
-    placed = held.select("vec_id", "v").mapInArrow(_leaves_of(forests, False), in_leaves)
-    spread = lambda rows: rows.select("vec_id", "v", F.explode("leaves").alias("leaf"))
+    in_leaves = "vec_id long, v array<double>, least double, leaves array<long>"
+    opened = store(sound(queries).select("vec_id", "v").mapInArrow(_leaves_of(forests, k), in_leaves), "opened-leaves")
+    placed = held.select("vec_id", "v").mapInArrow(_leaves_of(forests), in_leaves)
+    spread = lambda rows: rows.select("vec_id", "v", "least", F.explode("leaves").alias("leaf"))
     blocks = lambda rows, name: spread(rows).groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(name))
     # at most one row per leaf, and the trees' size does not depend on the number of vectors
     sizes = store(blocks(placed, "held_blocks").join(blocks(opened, "query_blocks"), "leaf"), "leaf-sizes")
@@ -216,7 +239,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
         """Rows of a leaf in blocks, each block beside every block of the other kind."""
         beside = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
         return spread(rows).join(sizes, "leaf").select(
-            "leaf", F.pmod(F.xxhash64("vec_id"), own).alias(own), beside.alias(other), F.lit(asks).alias("asks"), "vec_id", "v")
+            "leaf", F.pmod(F.xxhash64("vec_id"), own).alias(own), beside.alias(other), F.lit(asks).alias("asks"), "vec_id", "v", "least")
 
     met = dealt(placed, "held_blocks", "query_blocks", False).unionByName(dealt(opened, "query_blocks", "held_blocks", True))
     near = met.groupBy("leaf", "held_blocks", "query_blocks").applyInArrow(_rank(k), "query_id long, vec_id long, score double")

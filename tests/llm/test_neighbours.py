@@ -66,5 +66,5 @@ def test_leaves_open_by_the_nearest_border_over_all_trees():
     order = forest.search(points[:20], forest.leaves)
     assert all(sorted(leaves) == list(range(100, 100 + forest.leaves)) for leaves in order)
     assert forest.places(points).min() >= 100
-    forest.measure(points, 10, 0.9, rng)
+    forest.measure(10, 0.9, rng)
     assert 1 < forest.opened < forest.leaves
