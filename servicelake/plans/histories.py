@@ -14,6 +14,7 @@ from servicelake.operators.history import scd2_replay
 from servicelake.operators.versions import change_time, latest_per_key
 from servicelake.plans.warehouse import Warehouse, warehouse_sql
 from servicelake.schema import REQUEST_HISTORY_COLUMNS
+from servicelake.session import scratch_path, write_table
 
 TRACKED = ["status", "closed_date", "last_modified_date"]
 AS_OF = "2024-07-01 00:00:00"
@@ -35,7 +36,8 @@ def history_from(stg: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def request_history_of(wh: Warehouse) -> DataFrame:
-    return history_from(wh.stg, batch_runs(wh.raw))
+    runs = write_table(batch_runs(wh.raw), scratch_path(wh.spark, "batch-runs"))  # small, and known to be when planning
+    return history_from(wh.by_request, runs)
 
 
 def request_history(spark: SparkSession, data_dir: str) -> DataFrame:

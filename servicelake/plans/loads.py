@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from servicelake.functions.casts import to_timestamp
@@ -13,9 +16,13 @@ from servicelake.operators.versions import VERSION_ORDER, change_time, with_vers
 from servicelake.plans.staging import stage_requests
 from servicelake.plans.warehouse import Warehouse, current_rows, warehouse_sql
 from servicelake.schema import RAW_COLUMNS, STAGE_COLUMNS
-from servicelake.sources.records import parsed, records_from_map
+from servicelake.session import scratch_path, write_table
+from servicelake.sources.landing import append_by_name, land_batch, landing_time, read_store
+from servicelake.sources.records import feed_quarantine_of, parsed, records_from_map
 from servicelake.sources.tables import read_raw, read_table
 
+logger = logging.getLogger(__name__)
+
 DATASET = "service_requests"
 CUTOFF = "2026-01-01 00:00:00"
 
@@ -37,8 +44,42 @@ def api_extract_of(feed: DataFrame, state: DataFrame | None) -> DataFrame:
     return extract_records(feed, read_mark(state, DATASET))
 
 
+@dataclass
+class Extract:
+    """A landed extract: its rows, how many there are, the newest creation time among them and the marks after it."""
+
+    landed: DataFrame
+    row_count: int
+    newest: str | None
+    state: DataFrame
+
+
+def land_extract(feed: DataFrame, state: DataFrame | None, out_dir: str, run_time=None, after: DataFrame | None = None) -> Extract:
+    """Land the records created after the stored mark as one batch below ``out_dir``, then store the new mark there.
+
+    The batch is named by its run time and follows every batch of ``after``, the raw rows landed so far. Records that
+    are no JSON object go to ``rejected`` instead. When nothing is new, no batch is written and the marks stay."""
+    spark, out = feed.sparkSession, out_dir.rstrip("/")
+    run = run_time or feed_run_time(feed)
+    run_text = run.isoformat(sep=" ") if hasattr(run, "isoformat") else str(run)
+    batch_id = "api_" + run_text[:10].replace("-", "") + "_" + run_text[11:13] + run_text[14:16]
+    feed_quarantine_of(feed).write.mode("overwrite").parquet(f"{out}/rejected/{batch_id}")
+    append_by_name(f"{out}/raw_store", land_batch(api_extract_of(feed, state), batch_id, run_text if after is None else landing_time(after, run_text)))
+    landed = read_store(spark, f"{out}/raw_store").where(F.col("batch_id") == batch_id)
+    total = landed.agg(F.count(F.lit(1)).alias("n"), F.max(to_timestamp("created_date")).cast("string").alias("newest")).first()
+    logger.info("landed %s: %d rows, newest created %s", batch_id, total.n, total.newest)
+    if state is None:
+        state = spark.createDataFrame([], "dataset_name string, last_run_date string, updated_at timestamp_ntz")
+    if total.n:
+        state = write_table(watermark_advance(state, DATASET, landed, "created_date", F.lit(run_text).cast("timestamp_ntz")),
+                            f"{out}/watermark_state", "overwrite")
+    return Extract(landed, total.n, total.newest, state)
+
+
 def api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return api_extract_of(read_table(spark, data_dir, "api_feed"), read_table(spark, data_dir, "watermark_state"))
+    """The day's extract, landed as one batch."""
+    day = land_extract(read_table(spark, data_dir, "api_feed"), read_table(spark, data_dir, "watermark_state"), scratch_path(spark, "extract"))
+    return day.landed.select(*RAW_COLUMNS)
 
 
 def feed_run_time(feed: DataFrame):

@@ -9,24 +9,25 @@ batch), so rerunning a step with the same input publishes the same contents.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from servicelake.functions.dates import ntz_text
-from servicelake.operators.incremental import read_mark, watermark_advance
 from servicelake.operators.versions import batch_order, latest_per_key
 from servicelake.plans.histories import request_history_of
 from servicelake.plans.ingest import enforce_gate, ingest_gate_of
-from servicelake.plans.loads import DATASET, extract_records, feed_run_time
+from servicelake.plans.loads import land_extract
 from servicelake.plans.quality import quality_failures_of, quality_report_of, write_quarantine
 from servicelake.plans.staging import stage_requests, staging_expressions
 from servicelake.plans.warehouse import (
     Warehouse, current_rows, dim_ward, fact_from_current,
 )
 from servicelake.session import scratch_path
+from servicelake.sources.buckets import bucket_count, publish_buckets
 from servicelake.sources.csv_lines import csv_rejects_of, csv_tolerant_scan_of
-from servicelake.sources.landing import align_to_raw, append_by_name, land_batch, read_store
+from servicelake.sources.landing import align_to_raw, append_by_name, landing_time, read_store
 from servicelake.sources.tables import read_raw, read_seed, read_table
 
 RELATIONS = ["stg_requests", "dim_date", "dim_location", "dim_service_type", "ward_history", "dim_ward",
@@ -34,14 +35,27 @@ RELATIONS = ["stg_requests", "dim_date", "dim_location", "dim_service_type", "wa
 CONFLICT_FIELDS = ["status", "closed_date", "last_modified_date", "ward_id", "community_area_id", "street_address"]
 
 
+logger = logging.getLogger(__name__)
+
+
+class ChecksFailed(RuntimeError):
+    """An error-severity rule failed."""
+
+
 @dataclass
 class BuildResult:
-    """Where a build published its relations, their row counts and whether an error rule failed."""
+    """Where a build published its relations, their row counts and which error rules failed."""
 
     location: str
     counts: DataFrame
     report: DataFrame
-    failed: bool
+    failed: list[str]
+
+    def require_passed(self) -> "BuildResult":
+        """Stop a job whose data failed an error rule; what was published stays."""
+        if self.failed:
+            raise ChecksFailed(f"{self.location}: {', '.join(self.failed)}")
+        return self
 
     def table(self, name: str) -> DataFrame:
         return self.counts.sparkSession.read.parquet(f"{self.location}/{name}")
@@ -55,30 +69,34 @@ def _publish(df: DataFrame, path: str) -> DataFrame:
 def build_warehouse(wh: Warehouse, out_dir: str) -> BuildResult:
     """Publish every warehouse relation below ``out_dir``, then run the checks last.
 
-    Staging rows failing a row rule are also written to ``quarantine``, partitioned by
-    batch. When an error-severity rule fails the build is reported as failed; the
+    Staging, history and fact are kept in buckets of the request id: the request rows are shuffled once, when
+    staging is written. Staging rows failing a row rule are also written to ``quarantine``, in order of their
+    batch. When an error-severity rule fails the build is reported as failed, in its result and in the log; the
     relations stay published either way.
     """
     spark = wh.spark
     out = out_dir.rstrip("/")
     t: dict[str, DataFrame] = {}
-    t["stg_requests"] = _publish(wh.stg, f"{out}/stg_requests")
+    buckets = bucket_count(spark)
+    t["stg_requests"] = publish_buckets(wh.by_request, f"{out}/stg_requests", "sr_number", buckets)
     stored = wh.with_staging(t["stg_requests"])
     t["dim_date"] = _publish(stored.dim_date, f"{out}/dim_date")
     t["dim_location"] = _publish(stored.dim_location, f"{out}/dim_location")
     t["dim_service_type"] = _publish(stored.dim_service_type, f"{out}/dim_service_type")
     t["ward_history"] = _publish(stored.ward_history, f"{out}/ward_history")
     t["dim_ward"] = _publish(dim_ward(t["ward_history"]), f"{out}/dim_ward")
-    t["request_history"] = _publish(request_history_of(stored), f"{out}/request_history")
+    t["request_history"] = publish_buckets(request_history_of(stored), f"{out}/request_history", "sr_number", buckets)
     fact = fact_from_current(current_rows(t["stg_requests"], stored.batches), t["dim_ward"],
                              t["dim_service_type"], t["dim_location"])
-    t["fact_requests"] = _publish(fact, f"{out}/fact_requests")
+    t["fact_requests"] = publish_buckets(fact, f"{out}/fact_requests", "sr_number", buckets)
     report = quality_report_of(stored, stg=t["stg_requests"], fact=t["fact_requests"],
                                dims={k: t[k] for k in ("dim_ward", "dim_service_type", "dim_location", "dim_date")})
     t["quality_report"] = _publish(report, f"{out}/quality_report")
     write_quarantine(quality_failures_of(t["stg_requests"]), f"{out}/quarantine")
     counts = spark.createDataFrame([(name, t[name].count()) for name in RELATIONS], "relation string, row_count bigint")
-    failed = t["quality_report"].where(F.col("status") == "fail").limit(1).count() > 0
+    failed = [f"{r.relation}.{r.rule} ({r.failures})" for r in t["quality_report"].where("status = 'fail'").collect()]  # of 23 rules
+    if failed:
+        logger.error("data checks failed for %s: %s", out, ", ".join(failed))
     return BuildResult(out, counts, t["quality_report"], failed)
 
 
@@ -106,25 +124,14 @@ def daily_refresh_run(raw: DataFrame, feed: DataFrame, state: DataFrame | None,
     """
     spark = raw.sparkSession
     out = out_dir.rstrip("/")
-    mark = read_mark(state, DATASET)
-    run = run_time or feed_run_time(feed)
-    run_text = run.isoformat(sep=" ") if hasattr(run, "isoformat") else str(run)
-    batch_id = "api_" + run_text[:10].replace("-", "") + "_" + run_text[11:13] + run_text[14:16]
-    records = extract_records(feed, mark)
-    batch = land_batch(records, batch_id, run_text)
-    append_by_name(f"{out}/raw_store", batch)
-    landed = read_store(spark, f"{out}/raw_store").where(F.col("batch_id") == batch_id)
-    n = landed.count()
-    if state is None:
-        state = spark.createDataFrame([], "dataset_name string, last_run_date string, updated_at timestamp_ntz")
+    day = land_extract(feed, state, out, run_time, after=raw)
+    landed, n = day.landed, day.row_count
     if n == 0:
-        return RefreshResult(Warehouse(raw, seed).fact, state, 0, None)
-    new_state = _publish(watermark_advance(state, DATASET, landed, "created_date",
-                                           F.lit(run_text).cast("timestamp_ntz")), f"{out}/watermark_state")
+        return RefreshResult(Warehouse(raw, seed).fact, day.state, 0, None)
     all_raw = raw.unionByName(landed)
     enforce_gate(ingest_gate_of(all_raw, spark))
     build = build_warehouse(Warehouse(all_raw, seed), f"{out}/warehouse")
-    return RefreshResult(build.table("fact_requests"), new_state, n, build)
+    return RefreshResult(build.table("fact_requests"), day.state, n, build)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,16 +156,14 @@ def bulk_backfill_run(raw: DataFrame, lines: DataFrame, seed: DataFrame, out_dir
                       landed_at: str | None = None) -> tuple[BuildResult, DataFrame]:
     """Land every bulk file as its own batch after all landed batches, append, gate and rebuild.
 
+    ``lines`` are those of a stored table or of files (see ``sources.exports.read_csv_lines``).
+
     The watermark is not read or written. Returns the build and a per-file manifest
     (rows kept and lines rejected); a file with no valid row still appears, with 0 rows.
     """
     spark = raw.sparkSession
     out = out_dir.rstrip("/")
-    if landed_at is None:
-        last = raw.agg(F.max("landed_at").alias("m")).first()["m"]
-        landed_at = (last.replace(microsecond=0).isoformat(sep=" ") if last else "1970-01-01 00:00:00")
-        landed_at = spark.sql(f"SELECT CAST(TIMESTAMP_NTZ '{landed_at}' + INTERVAL 1 SECOND AS STRING)").first()[0]
-    batches = csv_batches(lines, landed_at)
+    batches = csv_batches(lines, landed_at or landing_time(raw))
     append_by_name(f"{out}/raw_store", batches)
     stored = read_store(spark, f"{out}/raw_store")
     files = lines.select("file_name").distinct()

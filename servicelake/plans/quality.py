@@ -15,7 +15,7 @@ from servicelake.operators.quality import (
     unique_failures,
 )
 from servicelake.plans.warehouse import Warehouse, warehouse_sql
-from servicelake.session import freeze
+from servicelake.session import freeze, scratch_path
 
 LATITUDE = (41.6, 42.1)
 LONGITUDE = (-87.95, -87.5)
@@ -86,13 +86,17 @@ def quality_failures_of(stg: DataFrame) -> DataFrame:
         F.col("_f.rule").alias("rule"), "batch_id", "landed_at", "sr_number", F.col("_f.value").alias("value"))
 
 
-def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_failures_of(Warehouse.from_dir(spark, data_dir).stg)
+def write_quarantine(failures: DataFrame, path: str) -> DataFrame:
+    """Write failing rows as a quarantine table in order of their batch and return it.
+
+    Whoever follows up a batch reads only its part of the files, and batches with few failures cost no files of their own."""
+    failures.repartitionByRange("batch_id").sortWithinPartitions("batch_id").write.mode("overwrite").parquet(path)
+    return failures.sparkSession.read.parquet(path)
 
 
-def write_quarantine(failures: DataFrame, path: str) -> None:
-    """Write failing rows as a quarantine table partitioned by batch."""
-    failures.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table of all stored rows."""
+    return write_quarantine(quality_failures_of(Warehouse.from_dir(spark, data_dir).stg), scratch_path(spark, "quarantine"))
 
 
 _RULES_SQL = """

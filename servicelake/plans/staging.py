@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from servicelake.functions.casts import boolean_default, to_double, to_int, to_timestamp
 from servicelake.functions.text import blank_to_null, normalize_text
+from servicelake.schema import STAGE_COLUMNS
 
 # Identifier and code columns: trimmed, empty becomes NULL.
 NULLIF_BLANK = [
@@ -54,7 +55,15 @@ def staging_expressions() -> dict[str, F.Column]:
 
 def stage_requests(raw: DataFrame) -> DataFrame:
     """41 typed columns, one row per raw row, in the published order."""
-    from servicelake.schema import STAGE_COLUMNS
-
     exprs = staging_expressions()
     return raw.select(*[exprs[c].alias(c) for c in STAGE_COLUMNS])
+
+
+def stage_by_request(raw: DataFrame, partitions: int) -> DataFrame:
+    """The rows of ``stage_requests``, dealt out by request before they are cleaned.
+
+    Choosing a request's current version or replaying its history then needs no further shuffle, and
+    a table of few large files is cleaned by all tasks."""
+    exprs = staging_expressions()
+    dealt = raw.withColumn("sr_number", exprs.pop("sr_number")).repartition(partitions, "sr_number")
+    return dealt.select(*[exprs[c].alias(c) if c in exprs else c for c in STAGE_COLUMNS])

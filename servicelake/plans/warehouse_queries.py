@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from servicelake.plans.staging import stage_requests as _stage
 from servicelake.plans.warehouse import Warehouse
@@ -32,3 +32,12 @@ def dim_ward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.from_dir(spark, data_dir).fact
+
+
+def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar, with the requests created and closed on each of its days; days without any have 0."""
+    wh = Warehouse.from_dir(spark, data_dir)
+    keys = wh.fact.select(F.explode(F.array(F.struct(F.col("created_date_key").alias("date_key"), F.lit(1).alias("created"), F.lit(0).alias("closed")),
+                                            F.struct(F.col("closed_date_key").alias("date_key"), F.lit(0).alias("created"), F.lit(1).alias("closed")))).alias("d"))
+    days = keys.select("d.*").groupBy("date_key").agg(F.sum("created").alias("created"), F.sum("closed").alias("closed"))
+    return wh.dim_date.join(days, "date_key", "left").na.fill(0, ["created", "closed"])

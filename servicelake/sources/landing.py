@@ -44,6 +44,13 @@ def append_by_name(store_dir: str, batch: DataFrame) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def landing_time(raw: DataFrame, not_before: str = "1970-01-01 00:00:00") -> str:
+    """A time at which a new batch follows every landed one: ``not_before``, or a second after the newest if that is later."""
+    after = F.date_trunc("second", F.max("landed_at")) + F.expr("INTERVAL 1 SECOND")
+    given = F.lit(not_before).cast("timestamp_ntz")
+    return raw.agg(F.greatest(after.cast("timestamp_ntz"), given).cast("string")).first()[0]
+
+
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The raw store with the declared schema (an empty store reads as no rows)."""
     return align_to_raw(spark.read.schema(RAW_SCHEMA).parquet(store_dir))

@@ -28,7 +28,7 @@ def test_build_publishes_every_relation_and_reruns_identically(spark, data_root)
     for name in counts:
         assert _same(first.table(name), second.table(name)), name
     failing = first.report.where("status = 'fail'").count()
-    assert first.failed == (failing > 0)
+    assert len(first.failed) == failing
     quarantined = spark.read.parquet(f"{first.location}/quarantine").count()
     assert quarantined == first.report.where(F.col("relation") == "stg_requests").where(
         ~F.col("rule").endswith(":unique")).agg(F.sum("failures")).first()[0]
