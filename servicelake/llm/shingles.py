@@ -22,8 +22,8 @@ from servicelake.operators.graph import connected_components
 
 WORDS, PERCENT = 4, 85
 BLOCK = 1 << 18
-COUNTERS = 1 << 19   # frequencies are kept per hash class; the table's size does not depend on the data
-SLICES = 32
+DEALT = 64 << 20     # bytes of text whose n-grams are counted in one task
+FREQUENT = 1 << 20   # n-grams whose counts every task knows
 CLASSES = 16         # classes by which the remaining n-grams of two sets are compared
 LEADERS = 1          # rounds in which documents are compared with one leader each
 
@@ -84,46 +84,53 @@ def _each_set(batches, words: int):
             yield batch.column(0)[first:last], shingle_sets(data, offsets[first:last + 1], words)
 
 
-def _count(words: int):
+def _deal(words: int, bits: int):
+    """The n-grams of many documents at once, dealt by their first ``bits`` bits; 32 more tell them apart."""
     def run(batches):
-        counts = np.zeros(COUNTERS, np.int64)
-        for _, sets in _each_set(batches, words):
-            counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-        if counts.any():
-            parts = np.minimum(counts, 2**31 - 1).astype("<i4").reshape(SLICES, -1)
-            yield pa.record_batch([pa.array(range(SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["slice", "counts"])
+        for batch in batches:
+            shingles = np.sort(np.concatenate([np.zeros(0, np.uint64), *(s for _, sets in _each_set([batch], words) for s in sets)]))
+            ends = np.searchsorted(shingles >> np.uint64(64 - bits), np.arange(1, 2**bits + 1, dtype=np.uint64))
+            parts = (shingles >> np.uint64(32 - bits)).astype(np.uint32)
+            rows = [(i, parts[first:last].tobytes()) for i, (first, last) in enumerate(zip([0, *ends.tolist()], ends.tolist())) if first < last]
+            if rows:
+                bucket, data = zip(*rows)
+                yield pa.record_batch([pa.array(bucket, pa.int64()), pa.array(data, pa.binary())], names=["bucket", "data"])
     return run
 
 
-def _add(batches):
-    """Sum the counters of one slice after another; each slice's rows lie in one task."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for slice_, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            sums[slice_] = sums.get(slice_, 0) + np.frombuffer(counts, "<i4").astype(np.int64)
-    if sums:
-        yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], names=["slice", "counts"])
+def _repeated(bits: int):
+    """``(shingle, n)`` of a bucket's n-grams that stand in more than one document."""
+    def run(table: pa.Table) -> pa.Table:
+        value, n = np.unique(np.frombuffer(b"".join(table["data"].to_pylist()), np.uint32), return_counts=True)
+        often = n > 1
+        return pa.table({"shingle": (table["bucket"][0].as_py() << 32) + value[often].astype(np.int64), "n": n[often].astype(np.int64)})
+    return run
+
 
+def frequent_shingles(text: DataFrame, words: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The n-grams that most documents share, by all documents' exact counts: the bits they are dealt by, the first
+    ``bits + 32`` bits of each in order, and the number of documents with it.
 
-def shingle_frequencies(text: DataFrame, words: int) -> np.ndarray:
-    """How many n-grams of all documents fall into each of ``COUNTERS`` hash classes."""
-    schema = "slice int, counts binary"
-    rows = text.mapInArrow(_count(words), schema).repartition(SLICES, "slice").mapInArrow(_add, schema).collect()
-    table = np.zeros((SLICES, COUNTERS // SLICES), np.int64)
-    for r in rows:
-        table[r.slice] += np.frombuffer(r.counts, np.int64)
-    return table.ravel()
+    At most ``FREQUENT`` are returned. All others count as equally rare, which costs comparisons but no links."""
+    size = text.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    bits = max(1, int(size // DEALT).bit_length())
+    counts = store(text.mapInArrow(_deal(words, bits), "bucket long, data binary").groupBy("bucket").applyInArrow(_repeated(bits), "shingle long, n long"), "shingle-counts")
+    found = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas().sort_values("shingle")
+    return bits, found["shingle"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
 
 
 def _profile(words: int, percent: int, frequencies):
     schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int32()), ("same", pa.binary()), ("classes", pa.list_(pa.int32())), ("prefix", pa.list_(pa.int64()))])
 
     def run(batches):
-        counts = frequencies.value
+        bits, known, counts = frequencies.value
+        known, counts = np.append(known, -1), np.append(counts, 0)
         for ids, sets in _each_set(batches, words):
             same, classes, prefix = [], [], []
             for s in sets:
-                order = np.lexsort((s, counts[(s & np.uint64(COUNTERS - 1)).astype(np.int64)]))
+                short = (s >> np.uint64(32 - bits)).astype(np.int64)
+                at = np.searchsorted(known[:-1], short)
+                order = np.lexsort((s, np.where(known[at] == short, counts[at], 0)))
                 prefix.append(s[order[:len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64) if len(s) else np.zeros(0, np.int64))
                 classes.append(np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=CLASSES).astype(np.int32))
                 same.append(np.array([_mix(s).sum(), _mix(s + np.uint64(1)).sum()], np.uint64).tobytes())
@@ -181,7 +188,7 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     ``component_id`` is the smallest id that links reach. ``doc_id`` is unique and not null."""
     spark = docs.sparkSession
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("data"))
-    frequencies = spark.sparkContext.broadcast(shingle_frequencies(text, words))
+    frequencies = spark.sparkContext.broadcast(frequent_shingles(text, words))
     profiles = store(text.mapInArrow(_profile(words, percent, frequencies),
                                      "doc_id long, size int, same binary, classes array<int>, prefix array<long>"), "shingle-profiles")
     alike = profiles.where("size > 0").groupBy("size", "same").agg(F.min("doc_id").alias("one"))
