@@ -142,7 +142,7 @@ def _level(vectors: np.ndarray, reach: float) -> np.ndarray:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1 if len(column) else 0)
 
 
 def _leaves_of(forests, k: int = 0):
@@ -218,10 +218,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
                .orderBy(F.desc("total")).limit(64).collect()}
     total = sum(r.total for r in lengths.values())
     rng, forests, first = np.random.default_rng(3), {}, 0
-    sample = held.select("v").sample(min(1.0, SAMPLE / max(total, 1)), seed=1).limit(SAMPLE).toPandas()["v"]
-    for n, part in sample.groupby(sample.map(len)):
-        if n in lengths:
-            points = np.stack(part.tolist())[:SAMPLE_BYTES // (8 * n)]
+    sample = held.select("v").sample(min(1.0, SAMPLE / max(total, 1)), seed=1).limit(SAMPLE).toArrow()["v"].combine_chunks()
+    for n in lengths:
+        points = _matrix(sample.filter(pc.equal(pc.list_value_length(sample), n)).slice(0, SAMPLE_BYTES // (8 * n)))
+        if len(points):
             forest = Forest.fit(points, lengths[n].total, float(np.sqrt(lengths[n].squared)), first, trees, rng)
             forest.measure(k, recall, rng)
             forests[n], first = forest, first + forest.leaves

@@ -115,8 +115,15 @@ def frequent_shingles(text: DataFrame, words: int) -> tuple[int, np.ndarray, np.
     size = text.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     bits = max(1, int(size // DEALT).bit_length())
     counts = store(text.mapInArrow(_deal(words, bits), "bucket long, data binary").groupBy("bucket").applyInArrow(_repeated(bits), "shingle long, n long"), "shingle-counts")
-    found = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas().sort_values("shingle")
-    return bits, found["shingle"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    # all from the least power of two on at which the list still fits
+    least, listed = 63, 0
+    for r in counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count(F.lit(1)).alias("shingles")).orderBy(F.desc("power")).collect():
+        listed += r.shingles
+        if listed > FREQUENT:
+            break
+        least = r.power
+    found = counts.where(F.col("n") >= 2**least).toArrow().sort_by("shingle")
+    return bits, found["shingle"].to_numpy(), found["n"].to_numpy()
 
 
 def _profile(words: int, percent: int, frequencies):
