@@ -116,7 +116,7 @@ def frequent_shingles(text: DataFrame, words: int) -> tuple[int, np.ndarray, np.
     bits = max(1, int(size // DEALT).bit_length())
     counts = store(text.mapInArrow(_deal(words, bits), "bucket long, data binary").groupBy("bucket").applyInArrow(_repeated(bits), "shingle long, n long"), "shingle-counts")
     # all from the least power of two on at which the list still fits
-    least, listed = 63, 0
+    least, listed = 62, 0
     for r in counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count(F.lit(1)).alias("shingles")).orderBy(F.desc("power")).collect():
         listed += r.shingles
         if listed > FREQUENT:
