@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from servicelake.plans.manual import load_files
+from servicelake.sources.buckets import publish_buckets, read_buckets
 from servicelake.sources.exports import read_csv_lines
 
 
@@ -53,3 +57,17 @@ def test_a_missing_path_or_a_repeated_name_fails_the_load(spark, tmp_path):
     with pytest.raises(ValueError):
         load_files(spark, ["/a/x.csv", "/b/x.csv"], str(tmp_path / "store"))
     assert not (tmp_path / "store").exists()
+
+
+def test_rows_in_buckets_are_grouped_without_a_shuffle(spark, tmp_path, capsys):
+    path = str(tmp_path / "requests")
+    rows = spark.range(1000).select(F.concat(F.lit("SR"), F.col("id") % 300).alias("sr_number"), "id")
+    stored = publish_buckets(rows.repartition(4, "sr_number"), path, "sr_number", 4)
+    assert len(list((tmp_path / "requests").glob("part-*"))) == 4
+    copy = str(tmp_path / "copy")  # as another session finds it, without a note in the catalog
+    shutil.copytree(path, copy)
+    for table in (stored, read_buckets(spark, copy, "sr_number", 4)):
+        counted = table.groupBy("sr_number").agg(F.count("*").alias("n"))
+        counted.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert counted.count() == 300 and counted.agg(F.sum("n")).first()[0] == 1000
