@@ -57,10 +57,7 @@ def test_links_match_all_pairs(spark, monkeypatch):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(4)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in linked_vectors(table).collect()}
     want = link_by_all_pairs(rows, 0.93)
-    assert got.keys() == want.keys()
-    assert all(got[i][0] <= want[i][0] for i in want)
-    assert sum(n for n, _, _ in got.values()) >= 0.98 * sum(n for n, _, _ in want.values())
-    assert sum(got[i] == want[i] for i in want) >= 0.95 * len(want)
+    assert got == want
     assert linked_vectors(table.limit(0)).count() == 0
 
 
