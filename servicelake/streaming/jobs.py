@@ -20,10 +20,12 @@ from pyspark.sql import types as T
 from servicelake.operators.incremental import merge_upsert
 from servicelake.operators.repeats import repeat_flags
 from servicelake.operators.versions import VERSION_ORDER, with_version_order
+from servicelake.plans.histories import batch_runs
 from servicelake.plans.quality import staging_row_rules
 from servicelake.plans.staging import stage_requests
 from servicelake.schema import RAW_SCHEMA, STAGE_COLUMNS
 from servicelake.session import scratch_path
+from servicelake.sources.buckets import bucket_count
 from servicelake.sources.tables import read_raw
 from servicelake.streaming.state import EpochState
 
@@ -33,12 +35,14 @@ FILES_PER_TRIGGER = 2000  # landed files per micro-batch
 # ------------------------------------------------------------------ landing and the stream source
 
 def land_raw_store(raw: DataFrame, store_dir: str) -> str:
-    """Land raw rows as the streamable raw store: rows by batch, then the batch manifest."""
+    """Land raw rows as the streamable raw store: the batch manifest, then the rows by batch.
+
+    Streams find each batch in the manifest by the time they see its rows. Ranges of batches are written
+    side by side; a large batch spans several of them."""
     store = store_dir.rstrip("/")
-    raw.write.mode("overwrite").partitionBy("batch_id").parquet(f"{store}/rows")
-    raw.groupBy("batch_id").agg(F.min("landed_at").alias("batch_landed_at"),
-                                F.max("landed_at").alias("batch_run_time")) \
-        .write.mode("overwrite").parquet(f"{store}/manifest")
+    batch_runs(raw).write.mode("overwrite").parquet(f"{store}/manifest")
+    ranges = raw.repartitionByRange(bucket_count(raw.sparkSession), "batch_id", "sr_number")
+    ranges.write.mode("overwrite").partitionBy("batch_id").parquet(f"{store}/rows")
     return store
 
 
@@ -47,12 +51,30 @@ def raw_stream(spark: SparkSession, store: str, files_per_trigger: int = FILES_P
             .parquet(f"{store}/rows"))
 
 
-def manifest(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/manifest")
+class UnknownBatchError(RuntimeError):
+    """Rows arrived of a batch that the manifest does not list."""
+
+
+def manifest(rows: DataFrame, store: str) -> DataFrame:
+    """The batch manifest as it is now. Every batch of ``rows`` must be in it: rows of an unknown one would
+    drop out of the joins, while the stream takes them for done."""
+    batches = rows.sparkSession.read.parquet(f"{store}/manifest")
+    unknown = rows.select("batch_id").distinct().join(batches, "batch_id", "left_anti").first()
+    if unknown:
+        raise UnknownBatchError(f"batch {unknown['batch_id']} is not in the manifest of {store}")
+    return batches
 
 
 def run_stream(stream: DataFrame, step, checkpoint: str, mode: str = "append") -> None:
-    q = (stream.writeStream.outputMode(mode).foreachBatch(step)
+    """Apply ``step(rows, epoch)`` to each micro-batch until the stream is used up. Its files are read once."""
+    def apply(rows: DataFrame, epoch: int) -> None:
+        rows.persist()
+        try:
+            step(rows, epoch)
+        finally:
+            rows.unpersist()
+
+    q = (stream.writeStream.outputMode(mode).foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -107,13 +129,12 @@ def update_alerts(prev_alerts: DataFrame, prev_current: DataFrame, new_current:
 def run_current_state(spark: SparkSession, store: str, root: str, files_per_trigger: int = FILES_PER_TRIGGER) -> EpochState:
     """Stream the raw store into the current state, the open backlog and repeat alerts."""
     st = EpochState(spark, f"{root}/state")
-    batches = manifest(spark, store)
     schema = _staged_schema(spark)
 
     def step(df: DataFrame, epoch: int) -> None:
         prev_e = st.last_committed(before=epoch)
         prev = st.read("current", prev_e, schema)
-        cur = st.write("current", upsert_current(prev, df, batches), epoch)
+        cur = st.write("current", upsert_current(prev, df, manifest(df, store)), epoch)
         keys = stage_requests(df).select("sr_number").where(F.col("sr_number").isNotNull()).distinct()
         st.write("backlog", backlog_of(cur), epoch)
         st.write("alerts", update_alerts(st.read("alerts", prev_e, ALERT_SCHEMA), prev, cur, keys), epoch)
@@ -211,6 +232,3 @@ def streaming_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     run_stream(raw_stream(spark, store), step, f"{root}/checkpoint")
     reports = st.final("reports", BATCH_QUALITY_SCHEMA)
     return reports.groupBy("batch_id", "rule").agg(F.sum("failures").cast("long").alias("failures"))
-
-
-# ------------------------------------------------------------------ DuckDB statements of the final results

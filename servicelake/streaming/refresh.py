@@ -4,30 +4,30 @@ histories, dimensions, fact upsert and checks.
 Per micro-batch (``foreachBatch``), keyed by epoch so a replayed epoch rewrites
 the same content:
 
-1. append the rows to the raw store (one partition per epoch);
-2. fail the batch on the ingest gate;
+1. fail the batch on the ingest gate;
+2. append the rows to the raw store, each row of a batch once;
 3. extend the dimensions with new members only, numbered after the largest key,
    so keys given once never change;
-4. extend the ward history (timestamp strategy), and write anew the request history
-   (check strategy) of requests in the batches that arrived;
-5. upsert the current version of each touched request (an older change never
-   replaces a newer stored row) and recompute the fact rows of those requests;
-6. write the quality report over the state.
+4. extend the ward history (timestamp strategy);
+5. write anew the request history (check strategy) and the fact, but only the buckets
+   of requests that the batch touches;
+6. write the quality report over the new rows and the fact rows written.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
 
-from servicelake.operators.history import scd2_current_view
+from servicelake.functions.text import blank_to_null
 from servicelake.operators.numbering import asc_nulls_last, number_rows
-from servicelake.plans.histories import batch_runs, history_from
+from servicelake.plans.histories import history_from
 from servicelake.plans.ingest import enforce_gate, ingest_gate_of
 from servicelake.plans.quality import quality_report_of
-from servicelake.plans.staging import stage_requests
+from servicelake.plans.staging import stage_by_request, stage_requests
 from servicelake.plans.warehouse import (
-    LOCATION_ORDER, WARD_COLUMNS, Warehouse, dim_date, fact_from_current, ward_history,
+    LOCATION_ORDER, Warehouse, current_rows, dim_date, dim_ward, fact_from_current, ward_history,
 )
 from servicelake.schema import (
     FACT_COLUMNS, LOCATION_ATTRIBUTES, RAW_SCHEMA, SERVICE_TYPE_ATTRIBUTES,
@@ -35,11 +35,11 @@ from servicelake.schema import (
 from servicelake.session import scratch_path
 from servicelake.sources.tables import read_raw, read_seed
 from servicelake.streaming.jobs import (
-    _staged_schema, land_raw_store, manifest, raw_stream, run_stream, upsert_current,
+    FILES_PER_TRIGGER, land_raw_store, manifest, raw_stream, run_stream,
 )
-from servicelake.streaming.state import EpochState
+from servicelake.streaming.state import NO_REQUEST, EpochState
 
-RAW_SCHEMA_WITH_EPOCH = T.StructType(RAW_SCHEMA.fields + [T.StructField("epoch", T.LongType(), True)])
+RUNS_SCHEMA = "batch_id string, batch_landed_at timestamp_ntz, batch_run_time timestamp_ntz"
 DIM_SERVICE_TYPE_SCHEMA = ("service_type_key bigint, sr_type string, sr_short_code string, "
                            "created_department string, owner_department string")
 DIM_LOCATION_SCHEMA = ("location_key bigint, community_area_id int, zip_code string, police_district string, "
@@ -79,31 +79,59 @@ def extend_dimension(prev: DataFrame, stg: DataFrame, attrs: list[str], order: l
     return prev.select(key, *attrs).unionByName(added)
 
 
-def extend_request_history(prev: DataFrame, stored: DataFrame, epoch: int) -> DataFrame:
-    """Write anew the versions of every request in a batch that arrived, wholly or in part, with ``epoch``.
+@dataclass
+class Arrival:
+    """What a micro-batch brings: its rows not stored before, and all staged rows of the requests' buckets it touches."""
+
+    fresh: DataFrame
+    staged: DataFrame
+    runs: DataFrame
+    touched: set[int]
+
+
+def store_arrival(st: EpochState, rows: DataFrame, runs: DataFrame, epoch: int) -> Arrival:
+    """Append a micro-batch to the raw store, each row of a batch once, so that a batch delivered again adds nothing.
+
+    ``runs`` is the batch manifest. If more of a batch has landed since its first rows were stored, its run time
+    or its place in the order may be another, which touches every request in it."""
+    before, request = st.last_committed(before=epoch), blank_to_null("sr_number")
+    known = set(st.newest(before))
+    bucket = st.bucket_of(request).alias("bucket")
+    touched = {r["bucket"] for r in rows.select(bucket).distinct().collect()}
+    earlier = st.added("raw", RAW_SCHEMA, touched & known).where(F.col("epoch") < epoch)
+    of_batches = earlier.join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
+    names = RAW_SCHEMA.names
+    st.append_buckets("raw", rows.select(*names).subtract(of_batches.select(*names)), request, epoch)
+    fresh = st.added("raw", RAW_SCHEMA, touched).where(F.col("epoch") == epoch).drop("epoch")
+
+    moved = st.read("runs", before, RUNS_SCHEMA).select(*runs.columns).subtract(runs).select("batch_id")
+    if not moved.isEmpty():
+        stored = st.added("raw", RAW_SCHEMA, known).where(F.col("epoch") < epoch)
+        touched |= {r["bucket"] for r in stored.join(moved, "batch_id", "left_semi").select(bucket).distinct().collect()}
+    runs = st.write("runs", runs, epoch)
+    stored = st.added("raw", RAW_SCHEMA, touched - {NO_REQUEST}).where(F.col("epoch") <= epoch).drop("epoch")
+    return Arrival(fresh, stage_by_request(stored, st.buckets), runs, touched)
+
+
+def apply_history(st: EpochState, arrival: Arrival, epoch: int) -> None:
+    """Write anew the versions of the requests in the touched buckets.
 
-    ``stored`` holds all raw rows so far with their epoch. Batches count in landing order, so one that arrives
-    late takes its place among those already applied, and rows delivered twice change nothing."""
-    arrived = stored.where(F.col("epoch") == epoch).select("batch_id").distinct()
-    raw = stored.drop("epoch")
-    stg = stage_requests(raw)
-    touched = stg.where("sr_number IS NOT NULL").join(arrived, "batch_id", "left_semi").select("sr_number").distinct()
-    versions = history_from(stg.join(touched, "sr_number", "left_semi"), batch_runs(raw))
-    return prev.join(touched, "sr_number", "left_anti").unionByName(versions.select(prev.columns))
+    Batches count in landing order, so one that arrives late takes its place among those already applied."""
+    versions = history_from(arrival.staged, arrival.runs)
+    st.append_buckets("request_history", versions, F.col("sr_number"), epoch)
 
 
-def run_request_history(spark: SparkSession, store: str, root: str, files_per_trigger: int | None = None) -> EpochState:
+def run_request_history(spark: SparkSession, store: str, root: str, files_per_trigger: int = FILES_PER_TRIGGER,
+                        buckets: int | None = None) -> EpochState:
     """Stream landed batches into the request history alone."""
-    st = EpochState(spark, f"{root}/state")
+    st = EpochState(spark, f"{root}/state", buckets)
 
     def step(df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{root}/raw_store/epoch={epoch}")
-        stored = spark.read.schema(RAW_SCHEMA_WITH_EPOCH).parquet(f"{root}/raw_store").where(F.col("epoch") <= epoch)
-        before = st.read("request_history", st.last_committed(before=epoch), REQUEST_HISTORY_SCHEMA)
-        st.write("request_history", extend_request_history(before, stored, epoch), epoch)
-        st.commit(epoch)
+        arrival = store_arrival(st, df, manifest(df, store), epoch)
+        apply_history(st, arrival, epoch)
+        st.commit(epoch, arrival.touched)
 
-    run_stream(raw_stream(spark, store, *([files_per_trigger] if files_per_trigger else [])), step, f"{root}/checkpoint")
+    run_stream(raw_stream(spark, store, files_per_trigger), step, f"{root}/checkpoint")
     return st
 
 
@@ -111,50 +139,39 @@ def streaming_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and closure versions of every request after streaming all landed batches."""
     root = scratch_path(spark, "history-stream")
     store = land_raw_store(read_raw(spark, data_dir), f"{root}/store")
-    return run_request_history(spark, store, root).final("request_history", REQUEST_HISTORY_SCHEMA)
+    return run_request_history(spark, store, root).replaced("request_history", REQUEST_HISTORY_SCHEMA)
 
 
-def run_refresh(spark: SparkSession, store: str, seed: DataFrame, root: str,
-                files_per_trigger: int | None = None) -> EpochState:
-    st = EpochState(spark, f"{root}/state")
-    batches = manifest(spark, store)
+def run_refresh(spark: SparkSession, store: str, seed: DataFrame, root: str, files_per_trigger: int = FILES_PER_TRIGGER,
+                buckets: int | None = None) -> EpochState:
+    """Stream landed batches through the whole refresh. A new state deals its requests into ``buckets``, by default
+    as many as the session's shuffles have partitions."""
+    st = EpochState(spark, f"{root}/state", buckets)
     calendar = dim_date(spark)
-    current_schema = _staged_schema(spark)
-    raw_dir = f"{root}/raw_store"
 
     def step(df: DataFrame, epoch: int) -> None:
-        prev_e = st.last_committed(before=epoch)
-        df.write.mode("overwrite").parquet(f"{raw_dir}/epoch={epoch}")
-        micro = spark.read.parquet(f"{raw_dir}/epoch={epoch}")
-        enforce_gate(ingest_gate_of(micro, spark))
-        stg = stage_requests(micro)
+        before = st.last_committed(before=epoch)
+        enforce_gate(ingest_gate_of(df, spark))
+        arrival = store_arrival(st, df, manifest(df, store), epoch)
+        stg = stage_requests(arrival.fresh)
         dst = st.write("dim_service_type", extend_dimension(
-            st.read("dim_service_type", prev_e, DIM_SERVICE_TYPE_SCHEMA), stg, SERVICE_TYPE_ATTRIBUTES,
+            st.read("dim_service_type", before, DIM_SERVICE_TYPE_SCHEMA), stg, SERVICE_TYPE_ATTRIBUTES,
             SERVICE_TYPE_ATTRIBUTES, "service_type_key", ["sr_type"]), epoch)
         dl = st.write("dim_location", extend_dimension(
-            st.read("dim_location", prev_e, DIM_LOCATION_SCHEMA), stg, LOCATION_ATTRIBUTES, LOCATION_ORDER,
+            st.read("dim_location", before, DIM_LOCATION_SCHEMA), stg, LOCATION_ATTRIBUTES, LOCATION_ORDER,
             "location_key", ["community_area_id", "zip_code"]), epoch)
-        prev_wh = st.read("ward_history", prev_e, WARD_HISTORY_SCHEMA)
-        wh = st.write("ward_history", ward_history(stg, seed, prev_wh), epoch)
-        wards = scd2_current_view(wh, WARD_COLUMNS)
-        stored = spark.read.schema(RAW_SCHEMA_WITH_EPOCH).parquet(raw_dir).where(F.col("epoch") <= epoch)
-        st.write("request_history", extend_request_history(
-            st.read("request_history", prev_e, REQUEST_HISTORY_SCHEMA), stored, epoch), epoch)
-        prev_cur = st.read("current", prev_e, current_schema)
-        cur = st.write("current", upsert_current(prev_cur, micro, batches), epoch)
-        keys = stg.where(F.col("sr_number").isNotNull()).select("sr_number").distinct()
-        touched = fact_from_current(cur.join(keys, "sr_number", "left_semi"), wards, dst, dl)
-        prev_fact = st.read("fact", prev_e, FACT_SCHEMA)
-        fact = st.write("fact", prev_fact.join(keys, "sr_number", "left_anti").select(*FACT_COLUMNS)
-                        .unionByName(touched), epoch)
-        whs = Warehouse(stored.drop("epoch"), seed)
+        wh = st.write("ward_history", ward_history(stg, seed, st.read("ward_history", before, WARD_HISTORY_SCHEMA)), epoch)
+        wards = dim_ward(wh)
+        apply_history(st, arrival, epoch)
+        current = current_rows(arrival.staged, arrival.runs.select("batch_id", "batch_landed_at"))
+        st.append_buckets("fact", fact_from_current(current, wards, dst, dl), F.col("sr_number"), epoch)
+        written = st.added("fact", FACT_SCHEMA, arrival.touched - {NO_REQUEST}).where(F.col("epoch") == epoch)
         st.write("quality_report", quality_report_of(
-            whs, fact=fact, dims={"dim_ward": wards, "dim_service_type": dst, "dim_location": dl,
-                                  "dim_date": calendar}), epoch)
-        st.commit(epoch)
+            Warehouse(arrival.fresh, seed), fact=written,
+            dims={"dim_ward": wards, "dim_service_type": dst, "dim_location": dl, "dim_date": calendar}), epoch)
+        st.commit(epoch, arrival.touched)
 
-    stream = raw_stream(spark, store) if files_per_trigger is None else raw_stream(spark, store, files_per_trigger)
-    run_stream(stream, step, f"{root}/checkpoint")
+    run_stream(raw_stream(spark, store, files_per_trigger), step, f"{root}/checkpoint")
     return st
 
 
@@ -162,5 +179,4 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after streaming every landed batch through the refresh."""
     root = scratch_path(spark, "refresh")
     store = land_raw_store(read_raw(spark, data_dir), f"{root}/store")
-    st = run_refresh(spark, store, read_seed(spark, data_dir), root)
-    return st.final("fact", FACT_SCHEMA)
+    return run_refresh(spark, store, read_seed(spark, data_dir), root).replaced("fact", FACT_SCHEMA)

@@ -10,11 +10,14 @@ import tempfile
 from pyspark.sql import functions as F
 
 from servicelake.streaming.state import EpochState
-from servicelake.plans.histories import request_history
+from servicelake.plans.histories import batch_runs, request_history
 from servicelake.plans.warehouse import Warehouse
+from servicelake.schema import RAW_SCHEMA
 from servicelake.sources.tables import read_raw, read_seed
-from servicelake.streaming.jobs import land_raw_store, run_current_state
-from servicelake.streaming.refresh import FACT_SCHEMA, REQUEST_HISTORY_SCHEMA, extend_request_history, run_request_history, run_refresh
+from servicelake.streaming.jobs import UnknownBatchError, land_raw_store, manifest, run_current_state
+from servicelake.streaming.refresh import (
+    FACT_SCHEMA, REQUEST_HISTORY_SCHEMA, apply_history, run_refresh, run_request_history, store_arrival,
+)
 
 
 def _odd(data_root):
@@ -39,7 +42,7 @@ def test_streaming_refresh_equals_full_build_except_dimension_keys(spark, data_r
     root = tempfile.mkdtemp(prefix="refresh-test-")
     store = land_raw_store(read_raw(spark, d), f"{root}/store")
     st = run_refresh(spark, store, read_seed(spark, d), root, files_per_trigger=300)
-    got = st.final("fact", FACT_SCHEMA)
+    got = st.replaced("fact", FACT_SCHEMA)
     full = Warehouse.from_dir(spark, d)
     cols = [c for c in got.columns if c not in ("service_type_key", "location_key")]
     assert got.select(*cols).exceptAll(full.fact.select(*cols)).count() == 0
@@ -73,16 +76,53 @@ def same_rows(a, b):
 def test_streamed_history_equals_the_batch_history(spark, data_root):
     d, root = _odd(data_root), tempfile.mkdtemp(prefix="history-test-")
     store = land_raw_store(read_raw(spark, d), f"{root}/store")
-    got = run_request_history(spark, store, root, files_per_trigger=400).final("request_history", REQUEST_HISTORY_SCHEMA)
+    got = run_request_history(spark, store, root, files_per_trigger=400).replaced("request_history", REQUEST_HISTORY_SCHEMA)
     assert same_rows(got, request_history(spark, d).select(got.columns))
 
 
-def test_batches_may_arrive_late_twice_and_in_pieces(spark, data_root):
+def test_batches_may_arrive_late_twice_and_in_pieces(spark, data_root, tmp_path):
     raw = read_raw(spark, _odd(data_root))
     order = F.pmod(F.xxhash64("batch_id", F.pmod(F.xxhash64("sr_number"), F.lit(2))), F.lit(3)).cast("long")
-    rows = raw.withColumn("epoch", order)
-    rows = rows.unionByName(rows.where("epoch = 0").withColumn("epoch", F.lit(2).cast("long"))).persist()
-    history = spark.createDataFrame([], REQUEST_HISTORY_SCHEMA)
+    rows = raw.withColumn("piece", order)
+    rows = rows.unionByName(rows.where("piece = 0").withColumn("piece", F.lit(2).cast("long"))).persist()
+    state = EpochState(spark, str(tmp_path), buckets=5)
     for epoch in range(3):
-        history = extend_request_history(history, rows.where(F.col("epoch") <= epoch), epoch).persist()
+        runs = batch_runs(rows.where(F.col("piece") <= epoch))  # a batch's run time moves as its pieces land
+        for _ in range(2 if epoch == 1 else 1):  # the second micro-batch is run twice, as after a crash
+            arrival = store_arrival(state, rows.where(F.col("piece") == epoch).drop("piece"), runs, epoch)
+            apply_history(state, arrival, epoch)
+        state.commit(epoch, arrival.touched)
+    history = state.replaced("request_history", REQUEST_HISTORY_SCHEMA)
     assert same_rows(history, request_history(spark, _odd(data_root)).select(history.columns))
+    stored = state.added("raw", RAW_SCHEMA, state.newest(2)).drop("epoch")
+    assert same_rows(stored.select(*raw.columns), raw.distinct())
+
+
+def made_up_rows(spark, ids, batch, landed):
+    """Requests invented for the test: an id each, created when the batch lands."""
+    row = {c: F.lit(None).cast("string") for c in RAW_SCHEMA.names}
+    row |= {"batch_id": F.lit(batch), "landed_at": F.lit(landed).cast("timestamp_ntz"), "created_date": F.lit(landed),
+            "status": F.lit("Open"), "sr_number": F.col("sr_number")}
+    return spark.createDataFrame([(i,) for i in ids], "sr_number string").select(*[v.alias(c) for c, v in row.items()])
+
+
+def test_a_micro_batch_writes_only_the_buckets_it_touches(spark, tmp_path):
+    state = EpochState(spark, str(tmp_path), buckets=16)
+    first = made_up_rows(spark, [f"SR{i}" for i in range(100)], "a", "2024-01-01 00:00:00")
+    second = made_up_rows(spark, ["SR7"], "b", "2024-01-02 00:00:00")
+    for epoch, rows in enumerate([first, second]):
+        arrival = store_arrival(state, rows, batch_runs(first.unionByName(second)), epoch)
+        apply_history(state, arrival, epoch)
+        state.commit(epoch, arrival.touched)
+    assert len(arrival.touched) == 1
+    assert len(list((tmp_path / "request_history").glob("bucket=*/epoch=1"))) == 1
+    again = EpochState(spark, str(tmp_path), buckets=3)  # a stored state keeps its number of buckets
+    assert again.buckets == 16 and again.replaced("request_history", REQUEST_HISTORY_SCHEMA).count() == 100
+
+
+def test_rows_of_a_batch_missing_from_the_manifest_stop_the_stream(spark, tmp_path):
+    store = land_raw_store(made_up_rows(spark, ["SR1"], "a", "2024-01-01 00:00:00"), str(tmp_path))
+    late = made_up_rows(spark, ["SR2"], "b", "2024-01-02 00:00:00")
+    assert manifest(late.withColumn("batch_id", F.lit("a")), store).count() == 1
+    with pytest.raises(UnknownBatchError):
+        manifest(late, store)
