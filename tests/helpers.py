@@ -1,7 +1,24 @@
-"""Comparison helpers for query results."""
+"""Made-up requests, and comparison of query results."""
 
 from __future__ import annotations
 
+from datetime import datetime as T
+
+from servicelake.schema import RAW_SCHEMA
+
+WARD_MAPS = [("2015_MAP", T(2015, 5, 18), T(2023, 5, 14, 23, 59, 59)), ("2023_MAP", T(2023, 5, 15), T(9999, 12, 31, 23, 59, 59))]
+
+
+def ward_maps(spark):
+    return spark.createDataFrame(WARD_MAPS, "map_version string, effective_from timestamp_ntz, effective_to timestamp_ntz")
+
+
+def made_up_requests(spark, requests):
+    """Raw rows invented for a test, one per dict of the columns that matter to it."""
+    base = {"batch_id": "b1", "landed_at": T(2026, 1, 1), "duplicate": "false", "legacy_record": "false", "status": "Completed"}
+    rows = [{"sr_number": f"SR{i}", **base, **r} for i, r in enumerate(requests)]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in RAW_SCHEMA.fields) for r in rows], RAW_SCHEMA)
+
 
 def _norm(v):
     if isinstance(v, float):

@@ -12,20 +12,11 @@ import pytest
 from servicelake.plans.analyses import boundary_volume_shift_of, repeat_request_ratio_of, resolution_median_yoy_of
 from servicelake.plans.ingest import enforce_gate, ingest_gate_of
 from servicelake.plans.warehouse import Warehouse, dim_date, ward_history
-from servicelake.schema import RAW_SCHEMA
-
-SEED = [("2015_MAP", T(2015, 5, 18), T(2023, 5, 14, 23, 59, 59)), ("2023_MAP", T(2023, 5, 15), T(9999, 12, 31, 23, 59, 59))]
-
+from tests.helpers import made_up_requests as raw, ward_maps
 
 @pytest.fixture(scope="module")
 def seed(spark):
-    return spark.createDataFrame(SEED, "map_version string, effective_from timestamp_ntz, effective_to timestamp_ntz")
-
-
-def raw(spark, requests):
-    base = {"batch_id": "b1", "landed_at": T(2026, 1, 1), "duplicate": "false", "legacy_record": "false", "status": "Completed"}
-    rows = [{"sr_number": f"SR{i}", **base, **r} for i, r in enumerate(requests)]
-    return spark.createDataFrame([tuple(r.get(f.name) for f in RAW_SCHEMA.fields) for r in rows], RAW_SCHEMA)
+    return ward_maps(spark)
 
 
 def test_median_resolution_against_the_year_before(spark, seed):
