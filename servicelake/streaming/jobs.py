@@ -79,7 +79,7 @@ def run_stream(stream: DataFrame, step, checkpoint: str, mode: str = "append") -
     q.awaitTermination()
 
 
-def _staged_schema(spark: SparkSession) -> T.StructType:
+def staged_schema(spark: SparkSession) -> T.StructType:
     empty = spark.createDataFrame([], RAW_SCHEMA)
     return stage_requests(empty).withColumn("change_ts", F.lit(None).cast("timestamp_ntz")) \
         .withColumn("batch_landed_at", F.lit(None).cast("timestamp_ntz")).schema
@@ -127,18 +127,24 @@ def update_alerts(prev_alerts: DataFrame, prev_current: DataFrame, new_current:
 
 
 def run_current_state(spark: SparkSession, store: str, root: str, files_per_trigger: int = FILES_PER_TRIGGER) -> EpochState:
-    """Stream the raw store into the current state, the open backlog and repeat alerts."""
+    """Stream the raw store into the current state, the open backlog and repeat alerts.
+
+    Of the current state, a micro-batch writes only the buckets that hold its requests."""
     st = EpochState(spark, f"{root}/state")
-    schema = _staged_schema(spark)
+    schema = staged_schema(spark)
 
     def step(df: DataFrame, epoch: int) -> None:
-        prev_e = st.last_committed(before=epoch)
-        prev = st.read("current", prev_e, schema)
-        cur = st.write("current", upsert_current(prev, df, manifest(df, store)), epoch)
+        before = st.last_committed(before=epoch)
         keys = stage_requests(df).select("sr_number").where(F.col("sr_number").isNotNull()).distinct()
+        touched = {r["bucket"] for r in keys.select(st.bucket_of(F.col("sr_number")).alias("bucket")).distinct().collect()}
+        newest = st.newest(before)
+        stored = st.contents("current", schema, {b: e for b, e in newest.items() if b in touched})
+        st.append_buckets("current", upsert_current(stored, df, manifest(df, store)), F.col("sr_number"), epoch)
+        prev = st.contents("current", schema, newest)
+        cur = st.contents("current", schema, newest | dict.fromkeys(touched, epoch))
         st.write("backlog", backlog_of(cur), epoch)
-        st.write("alerts", update_alerts(st.read("alerts", prev_e, ALERT_SCHEMA), prev, cur, keys), epoch)
-        st.commit(epoch)
+        st.write("alerts", update_alerts(st.read("alerts", before, ALERT_SCHEMA), prev, cur, keys), epoch)
+        st.commit(epoch, touched)
 
     run_stream(raw_stream(spark, store, files_per_trigger), step, f"{root}/checkpoint")
     return st
@@ -147,13 +153,13 @@ def run_current_state(spark: SparkSession, store: str, root: str, files_per_trig
 def _replayed(spark: SparkSession, data_dir: str) -> tuple[EpochState, T.StructType]:
     root = scratch_path(spark, "stream")
     store = land_raw_store(read_raw(spark, data_dir), f"{root}/store")
-    return run_current_state(spark, store, root), _staged_schema(spark)
+    return run_current_state(spark, store, root), staged_schema(spark)
 
 
 def streaming_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest known state of each request after streaming every landed batch."""
     st, schema = _replayed(spark, data_dir)
-    return st.final("current", schema).select("sr_number", "status", "closed_date", "last_modified_date",
+    return st.replaced("current", schema).select("sr_number", "status", "closed_date", "last_modified_date",
                                               "owner_department", "batch_id")
 
 

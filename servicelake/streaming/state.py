@@ -103,11 +103,14 @@ class EpochState:
         """All that was ever written to ``buckets``, with the ``epoch`` of each row."""
         return self._parts(name, schema, [f"bucket={b}" for b in buckets])
 
-    def replaced(self, name: str, schema: str, epoch: int | None = None) -> DataFrame:
-        """A table whose buckets each epoch writes anew, as of ``epoch`` or the last commit."""
-        newest = self.newest(self.last_committed() if epoch is None else epoch)
+    def contents(self, name: str, schema: str, newest: dict[int, int]) -> DataFrame:
+        """A table whose buckets each epoch writes anew: of each bucket in ``newest``, what that epoch wrote."""
         return self._parts(name, schema, [f"bucket={b}/epoch={e}" for b, e in newest.items() if b != NO_REQUEST]).drop("epoch")
 
+    def replaced(self, name: str, schema: str) -> DataFrame:
+        """Such a table as of the last commit."""
+        return self.contents(name, schema, self.newest(self.last_committed()))
+
     def _parts(self, name: str, schema: str, parts: list[str]) -> DataFrame:
         full = T.StructType(list(self.spark.createDataFrame([], schema).schema) + [T.StructField("epoch", T.LongType())])
         if not parts:

@@ -14,7 +14,7 @@ from servicelake.plans.histories import batch_runs, request_history
 from servicelake.plans.warehouse import Warehouse
 from servicelake.schema import RAW_SCHEMA
 from servicelake.sources.tables import read_raw, read_seed
-from servicelake.streaming.jobs import UnknownBatchError, land_raw_store, manifest, run_current_state
+from servicelake.streaming.jobs import UnknownBatchError, staged_schema, land_raw_store, manifest, run_current_state
 from servicelake.streaming.refresh import (
     FACT_SCHEMA, REQUEST_HISTORY_SCHEMA, apply_history, run_refresh, run_request_history, store_arrival,
 )
@@ -30,11 +30,11 @@ def test_current_state_matches_batch_and_survives_restart(spark, data_root):
     store = land_raw_store(read_raw(spark, d), f"{root}/store")
     st = run_current_state(spark, store, root, files_per_trigger=200)
     cols = ["sr_number", "status", "closed_date", "last_modified_date", "owner_department", "batch_id"]
-    got = st.final("current", "sr_number string").select(*cols)
+    got = st.replaced("current", staged_schema(spark)).select(*cols)
     want = Warehouse.from_dir(spark, d).current.select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     again = run_current_state(spark, store, root, files_per_trigger=200)
-    assert again.final("current", "sr_number string").select(*cols).exceptAll(want).count() == 0
+    assert again.replaced("current", staged_schema(spark)).select(*cols).exceptAll(want).count() == 0
 
 
 def test_streaming_refresh_equals_full_build_except_dimension_keys(spark, data_root):
