@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -157,16 +159,18 @@ FROM r JOIN p ON p.batch_id = r.batch_id GROUP BY r.batch_id
 # ------------------------------------------------------------------ data_profile
 
 def data_profile_of(raw: DataFrame) -> DataFrame:
-    """Per source column: NULLs, blanks, distinct values and longest value.
-
-    The table is unpivoted to (column, value) and aggregated per distinct value
-    first, so each distinct value is shuffled once per map task however often it
-    repeats; the per-column totals then run over those groups.
-    """
-    long = raw.unpivot([], RAW_COLUMNS, "column_name", "value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    """Per source column: NULLs, blanks, distinct values and longest value."""
+    return reduce(DataFrame.unionByName, [column_profile(raw, c) for c in RAW_COLUMNS])
+
+
+def column_profile(raw: DataFrame, column: str) -> DataFrame:
+    """The profile of one column, or no row if ``raw`` has none.
+
+    Rows are aggregated per distinct value first, so each is shuffled once per map task however often it
+    repeats; the totals then run over those groups. A task holds values of this column only."""
+    per_value = raw.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("_n"))
     v = F.col("value")
-    return per_value.groupBy("column_name").agg(
+    return per_value.groupBy(F.lit(column).alias("column_name")).agg(
         F.sum(F.when(v.isNull(), F.col("_n")).otherwise(0)).cast("long").alias("null_count"),
         F.sum(F.when(v.isNotNull() & (trim_spaces(v) == ""), F.col("_n")).otherwise(0)).cast("long").alias("blank_count"),
         F.count(v).alias("distinct_count"),
