@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from servicelake.operators.repeats import repeat_flags
 from servicelake.plans.warehouse import Warehouse
+from servicelake.session import scratch_path, write_table
 
 SPLIT = "2025-01-01 00:00:00"
 HOLDOUT_FROM = "2024-01-01 00:00:00"
@@ -66,7 +67,7 @@ def _score(rows: DataFrame, cell: DataFrame, by_type: DataFrame, overall: DataFr
 
 
 def resolution_time_model_of(wh: Warehouse) -> DataFrame:
-    rows = resolution_rows(wh)
+    rows = write_table(resolution_rows(wh), scratch_path(wh.spark, "resolution-rows"))  # every median and score reads them
     train = rows.where(F.col("created_date") < _split())
     scored = rows.where(F.col("created_date") >= _split())
     fit = train.where(F.col("created_date") < F.lit(HOLDOUT_FROM).cast("timestamp_ntz"))
