@@ -104,6 +104,7 @@ def duplicate_features(wh: Warehouse) -> DataFrame:
     types = wh.dim_service_type.select("service_type_key", "sr_type")
     fact = wh.fact.join(types, "service_type_key", "left").select(
         "sr_number", "sr_type", "street_address", "created_date", F.col("is_duplicate").alias("label"))
+    fact = write_table(fact, scratch_path(wh.spark, "flagged-requests"))  # read again for the gaps
     addressed = fact.where(F.col("sr_type").isNotNull() & F.col("street_address").isNotNull())
     flagged = repeat_flags(addressed, ["sr_type", "street_address"], "created_date", "sr_number", with_previous=True)
     gaps = flagged.select("sr_number", F.datediff(F.to_date("created_date"), F.to_date("previous_ts")).alias("gap"))
@@ -117,7 +118,7 @@ def duplicate_features(wh: Warehouse) -> DataFrame:
 
 
 def duplicate_flag_model_of(wh: Warehouse) -> DataFrame:
-    rows = duplicate_features(wh)
+    rows = write_table(duplicate_features(wh), scratch_path(wh.spark, "duplicate-features"))  # every rate and score reads them
     train = rows.where(F.col("created_date") < _split())
     scored = rows.where(F.col("created_date") >= _split())
     y = F.col("label").cast("double")
