@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from servicelake.operators.graph import connected_components
 from servicelake.plans.warehouse import Warehouse, warehouse_sql
+from servicelake.session import scratch_path, write_table
 
 
-def family_members(wh: Warehouse) -> DataFrame:
+def linked_requests(wh: Warehouse) -> DataFrame:
+    """What families need of the current rows, stored: the search for families reads it several times."""
+    current = wh.current.select("sr_number", "parent_sr_number", "created_date", "closed_date", "status")
+    return write_table(current, scratch_path(wh.spark, "linked-requests"))
+
+
+def family_members(cur: DataFrame) -> DataFrame:
     """Every vertex of a component with at least two vertices: ``sr_number, family_id, family_size, in_data``."""
-    cur = wh.current.select("sr_number", "parent_sr_number")
     edges = cur.where(F.col("parent_sr_number").isNotNull() & (F.col("parent_sr_number") != F.col("sr_number"))) \
         .select(F.col("sr_number").alias("src"), F.col("parent_sr_number").alias("dst"))
     vertices = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v")))
@@ -24,13 +30,12 @@ def family_members(wh: Warehouse) -> DataFrame:
 
 
 def request_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    return family_members(Warehouse.from_dir(spark, data_dir))
+    return family_members(linked_requests(Warehouse.from_dir(spark, data_dir)))
 
 
 def family_rollup_of(wh: Warehouse) -> DataFrame:
-    members = family_members(wh)
-    cur = wh.current.select("sr_number", "created_date", "closed_date", "status")
-    rows = members.join(cur, "sr_number", "left")
+    cur = linked_requests(wh)
+    rows = family_members(cur).join(cur, "sr_number", "left")
     inside = F.col("in_data")
     return rows.groupBy("family_id").agg(
         F.count(F.lit(1)).alias("members"), F.count_if(inside).alias("members_in_data"),
