@@ -37,12 +37,12 @@ FILES_PER_TRIGGER = 2000  # landed files per micro-batch
 def land_raw_store(raw: DataFrame, store_dir: str) -> str:
     """Land raw rows as the streamable raw store: the batch manifest, then the rows by batch.
 
-    Streams find each batch in the manifest by the time they see its rows. Ranges of batches are written
-    side by side; a large batch spans several of them."""
+    Streams find each batch in the manifest by the time they see its rows. Each file holds a range of batches,
+    so years of daily batches that land together are few files; a large batch spans several of them."""
     store = store_dir.rstrip("/")
     batch_runs(raw).write.mode("overwrite").parquet(f"{store}/manifest")
     ranges = raw.repartitionByRange(bucket_count(raw.sparkSession), "batch_id", "sr_number")
-    ranges.write.mode("overwrite").partitionBy("batch_id").parquet(f"{store}/rows")
+    ranges.write.mode("overwrite").parquet(f"{store}/rows")
     return store
 
 

@@ -28,12 +28,12 @@ def test_current_state_matches_batch_and_survives_restart(spark, data_root):
     d = _odd(data_root)
     root = tempfile.mkdtemp(prefix="stream-test-")
     store = land_raw_store(read_raw(spark, d), f"{root}/store")
-    st = run_current_state(spark, store, root, files_per_trigger=200)
+    st = run_current_state(spark, store, root, files_per_trigger=3)
     cols = ["sr_number", "status", "closed_date", "last_modified_date", "owner_department", "batch_id"]
     got = st.replaced("current", staged_schema(spark)).select(*cols)
     want = Warehouse.from_dir(spark, d).current.select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    again = run_current_state(spark, store, root, files_per_trigger=200)
+    again = run_current_state(spark, store, root, files_per_trigger=3)
     assert again.replaced("current", staged_schema(spark)).select(*cols).exceptAll(want).count() == 0
 
 
@@ -41,7 +41,7 @@ def test_streaming_refresh_equals_full_build_except_dimension_keys(spark, data_r
     d = _odd(data_root)
     root = tempfile.mkdtemp(prefix="refresh-test-")
     store = land_raw_store(read_raw(spark, d), f"{root}/store")
-    st = run_refresh(spark, store, read_seed(spark, d), root, files_per_trigger=300)
+    st = run_refresh(spark, store, read_seed(spark, d), root, files_per_trigger=4)
     got = st.replaced("fact", FACT_SCHEMA)
     full = Warehouse.from_dir(spark, d)
     cols = [c for c in got.columns if c not in ("service_type_key", "location_key")]
@@ -76,7 +76,7 @@ def same_rows(a, b):
 def test_streamed_history_equals_the_batch_history(spark, data_root):
     d, root = _odd(data_root), tempfile.mkdtemp(prefix="history-test-")
     store = land_raw_store(read_raw(spark, d), f"{root}/store")
-    got = run_request_history(spark, store, root, files_per_trigger=400).replaced("request_history", REQUEST_HISTORY_SCHEMA)
+    got = run_request_history(spark, store, root, files_per_trigger=3).replaced("request_history", REQUEST_HISTORY_SCHEMA)
     assert same_rows(got, request_history(spark, d).select(got.columns))
 
 
@@ -126,3 +126,10 @@ def test_rows_of_a_batch_missing_from_the_manifest_stop_the_stream(spark, tmp_pa
     assert manifest(late.withColumn("batch_id", F.lit("a")), store).count() == 1
     with pytest.raises(UnknownBatchError):
         manifest(late, store)
+
+
+def test_many_small_batches_land_in_few_files(spark, tmp_path):
+    rows = made_up_rows(spark, [f"SR{i}" for i in range(60)], "a", "2024-01-01 00:00:00").withColumn("batch_id", F.col("sr_number"))
+    store = land_raw_store(rows, str(tmp_path))
+    landed = spark.read.schema(RAW_SCHEMA).parquet(f"{store}/rows")
+    assert len(landed.inputFiles()) <= 8 and same_rows(landed, rows)
