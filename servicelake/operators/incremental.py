@@ -59,9 +59,8 @@ def merge_upsert(target: DataFrame, changes: DataFrame, key: str, order: Sequenc
     of changed keys, so the large target is never shuffled against itself.
     """
     all_cols = list(cols) + [c for c in order if c not in cols]
-    newest = latest_per_key(changes, key, order, all_cols)
-    changed_keys = newest.select(key)
+    changed_keys = changes.where(F.col(key).isNotNull()).select(key).distinct()
     untouched = target.join(changed_keys, key, "left_anti").select(*all_cols)
     touched = target.join(changed_keys, key, "left_semi").select(*all_cols)
-    winners = latest_per_key(touched.unionByName(newest), key, order, all_cols)
+    winners = latest_per_key(touched.unionByName(changes.select(*all_cols)), key, order, all_cols)
     return untouched.unionByName(winners)
