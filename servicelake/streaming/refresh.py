@@ -101,7 +101,10 @@ def store_arrival(st: EpochState, rows: DataFrame, runs: DataFrame, epoch: int)
     earlier = st.added("raw", RAW_SCHEMA, touched & known).where(F.col("epoch") < epoch)
     of_batches = earlier.join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
     names = RAW_SCHEMA.names
-    st.append_buckets("raw", rows.select(*names).subtract(of_batches.select(*names)), request, epoch)
+    both = rows.select(*names, F.lit(False).alias("_stored")).unionByName(of_batches.select(*names, F.lit(True).alias("_stored")))
+    # dealt out by request, a request's repeats meet and each task writes few buckets
+    once = both.repartition(st.buckets, "sr_number").groupBy(*names).agg(F.max("_stored").alias("_stored"))
+    st.append_buckets("raw", once.where(~F.col("_stored")).drop("_stored"), request, epoch)
     fresh = st.added("raw", RAW_SCHEMA, touched).where(F.col("epoch") == epoch).drop("epoch")
 
     moved = st.read("runs", before, RUNS_SCHEMA).select(*runs.columns).subtract(runs).select("batch_id")
