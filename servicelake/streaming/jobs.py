@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the raw store read as a stream of landed batches.
 
-The raw store is a Parquet folder partitioned by ``batch_id`` plus a batch
+The raw store is a Parquet folder whose files hold ranges of batches, plus a batch
 manifest (each batch's first landing time and run time), written by the landing
 step before the stream sees the files. Jobs read it with ``readStream`` and a
 declared all-text schema, run with ``trigger(availableNow=True)`` and keep
