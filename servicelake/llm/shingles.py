@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from servicelake.llm.documents import column_blocks, packed_bytes, read_documents, store, text_bytes
 from servicelake.operators.graph import connected_components
@@ -24,7 +24,7 @@ WORDS, PERCENT = 4, 85
 BLOCK = 1 << 18
 COUNTERS = 1 << 19   # frequencies are kept per hash class; the table's size does not depend on the data
 SLICES = 32
-CLASSES = 16         # classes by which the remaining n-grams of two sets are compared
+CLASSES = 256        # classes by which two sets are compared before their n-grams are
 LEADERS = 1          # rounds in which documents are compared with one leader each
 
 _BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -125,7 +125,7 @@ def _profile(words: int, percent: int, frequencies):
             for s in sets:
                 order = np.lexsort((s, counts[(s & np.uint64(COUNTERS - 1)).astype(np.int64)]))
                 prefix.append(s[order[:len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64) if len(s) else np.zeros(0, np.int64))
-                classes.append(np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=CLASSES).astype(np.int32))
+                classes.append(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=CLASSES).astype(np.int32))
                 same.append(np.array([_mix(s).sum(), _mix(s + np.uint64(1)).sum()], np.uint64).tobytes())
             yield pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int32()), pa.array(same, pa.binary()),
                                    pa.array(classes, schema.field("classes").type), pa.array(prefix, schema.field("prefix").type)], schema=schema)
@@ -153,13 +153,15 @@ def _may_link(percent: int) -> Column:
 
 def _verify(pairs: DataFrame, profiles: DataFrame, text: DataFrame, words: int, percent: int) -> DataFrame:
     """Keep the pairs (a, b) whose sets are similar. Full sets are made only of texts that the class filter leaves in a pair."""
-    side = lambda k: profiles.select(F.col("doc_id").alias(k), F.col("size").alias(f"size_{k}"), F.col("classes").alias(f"classes_{k}"))
-    most = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     ends = ["a", "b", "component_a", "component_b"]
-    close = store(pairs.join(side("a"), "a").join(side("b"), "b").where(most >= _needed(F.col("size_a"), F.col("size_b"), percent))
+    both = lambda rows: store(rows.select(F.col("a").alias("doc_id")).union(rows.select("b")).distinct(), "shingle-paired")
+    met = store(pairs, "shingle-meetings")
+    known = profiles.select("doc_id", "size", "classes").join(both(met), "doc_id", "left_semi")
+    side = lambda k: known.select(F.col("doc_id").alias(k), F.col("size").alias(f"size_{k}"), F.col("classes").alias(f"classes_{k}"))
+    most = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    close = store(met.join(side("a"), "a").join(side("b"), "b").where(most >= _needed(F.col("size_a"), F.col("size_b"), percent))
                   .select(*ends, "size_a", "size_b"), "shingle-pairs")
-    paired = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
-    sets = store(text.join(paired, "doc_id", "left_semi").mapInArrow(_full_sets(words), "doc_id long, shingles array<long>"), "shingle-sets")
+    sets = store(text.join(both(close), "doc_id", "left_semi").mapInArrow(_full_sets(words), "doc_id long, shingles array<long>"), "shingle-sets")
     full = lambda k: sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (close.join(full("a"), "a").join(full("b"), "b")
@@ -170,7 +172,7 @@ def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
     """Join the components that ``links`` connect; only those take part in the search."""
     edges = store(links.select(F.col("component_a").alias("src"), F.col("component_b").alias("dst")).distinct(), "shingle-links")
     merged = connected_components(edges.select(F.col("src").alias("v")).union(edges.select("dst")), edges).toDF("component", "merged")
-    return store(components.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component")), "shingle-components")
+    return store(components.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component"), "weight"), "shingle-components")
 
 
 def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -185,25 +187,28 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     profiles = store(text.mapInArrow(_profile(words, percent, frequencies),
                                      "doc_id long, size int, same binary, classes array<int>, prefix array<long>"), "shingle-profiles")
     alike = profiles.where("size > 0").groupBy("size", "same").agg(F.min("doc_id").alias("one"))
-    member = profiles.select("doc_id", "size", "same").join(alike, ["size", "same"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("one", "doc_id").alias("one"))
-    single = profiles.join(alike.select(F.col("one").alias("doc_id")), "doc_id", "left_semi")
+    # small tables are stored before they are joined: once their size is known, the large side need not be shuffled for them
+    member = store(profiles.select("doc_id", "size", "same").join(alike, ["size", "same"], "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("one", "doc_id").alias("one")), "shingle-members")
+    copies = store(member.where("doc_id != one").select("doc_id"), "shingle-copies")
+    single = profiles.select("doc_id", "size", "prefix").join(copies, "doc_id", "left_anti")
 
+    of_shingle = Window.partitionBy("shingle")
     posts = single.select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
-    common = posts.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    posts = store(posts.join(common, "shingle"), "shingle-posts")
+    posts = store(posts.withColumn("n", F.count(F.lit(1)).over(of_shingle)).where("n > 1"), "shingle-posts")
     # a document whose n-grams many others hold lies in the middle of its group, where most links are
-    centre = store(posts.groupBy("doc_id").agg(F.sum("n").alias("weight")), "shingle-centres")
-    components = centre.select("doc_id", F.col("doc_id").alias("component"))
+    components = store(posts.groupBy("doc_id").agg(F.sum("n").alias("weight")).select("doc_id", F.col("doc_id").alias("component"), "weight"), "shingle-components")
     post = F.struct("doc_id", "size", "place", "component")
     for turn in range(LEADERS + 1):
-        placed = posts.join(components.join(centre, "doc_id"), "doc_id")
-        mixed = placed.groupBy("shingle").agg(F.max_by(post, F.struct("weight", "doc_id")).alias("y"),
-                                              F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        if turn == LEADERS:  # all that are still apart
-            mixed = placed.join(mixed.select("shingle"), "shingle", "left_semi").select("shingle", post.alias("y"))
-        met_at = (placed.select("shingle", post.alias("x")).join(mixed, "shingle")
-                  .where(F.col("x.component") != F.col("y.component")).where(_may_link(percent)))
+        placed = posts.drop("n").join(components, "doc_id")
+        apart = placed.withColumn("low", F.min("component").over(of_shingle)).withColumn("high", F.max("component").over(of_shingle))
+        if turn < LEADERS:
+            leader = F.max_by(post, F.struct("weight", "doc_id")).over(of_shingle)
+            met_at = apart.select(post.alias("x"), leader.alias("y"), "low", "high").where("low < high")
+        else:  # all that are still apart
+            apart = apart.where("low < high").select("shingle", post.alias("x"))
+            met_at = apart.join(apart.withColumnRenamed("x", "y"), "shingle")
+        met_at = met_at.where(F.col("x.component") != F.col("y.component")).where(_may_link(percent))
         if turn < LEADERS:
             votes = met_at.groupBy("x.doc_id", "x.component", F.col("y.doc_id").alias("b"), F.col("y.component").alias("component_b")).count()
             pairs = votes.groupBy(F.col("doc_id").alias("a"), F.col("component").alias("component_a")).agg(
@@ -212,7 +217,7 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
             pairs = met_at.where("x.doc_id < y.doc_id").select(
                 F.col("x.doc_id").alias("a"), F.col("x.component").alias("component_a"), F.col("y.doc_id").alias("b"), F.col("y.component").alias("component_b")).distinct()
         components = _merge(components, _verify(pairs, profiles, text, words, percent))
-    return member.join(components.toDF("one", "component"), "one", "left").select(
+    return member.join(components.select(F.col("doc_id").alias("one"), "component"), "one", "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.coalesce("component", "one").alias("component_id"))
 
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from servicelake.llm import shingles
 from servicelake.llm.shingles import linked_documents
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -49,3 +50,17 @@ def test_components_match_all_pairs(documents, words, percent):
 
 def test_no_rows(documents):
     assert linked_documents(documents(["a"]).limit(0)).count() == 0
+
+
+def test_full_sets_are_made_only_of_texts_that_are_nearly_alike_enough(documents, monkeypatch):
+    stored, keep = {}, shingles.store
+    monkeypatch.setattr(shingles, "store", lambda df, name: stored.setdefault(name, []).append(keep(df, name)) or stored[name][-1])
+    rng = random.Random(1)
+    base = [f"word{rng.randint(0, 10**6)}" for _ in range(1000)]
+    other = [w if i % 20 else f"edit{i}" for i, w in enumerate(base)]  # one word in twenty differs, so one run in five
+    near = [w if i % 200 else f"edit{i}" for i, w in enumerate(base)]
+    # a third text holds the runs that differ, so that they are as frequent as the shared ones and the two meet
+    around = [w for i in range(0, 1000, 20) for text in (base, other) for w in text[max(0, i - 3):i + 4]]
+    linked_documents(documents([" ".join(base), " ".join(other), " ".join(around)])).collect()
+    assert stored["shingle-meetings"][0].count() == 1 and all(sets.isEmpty() for sets in stored["shingle-sets"])
+    assert linked_documents(documents([" ".join(base), " ".join(near)])).where("component_id = 0").count() == 2
