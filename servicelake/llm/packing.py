@@ -28,7 +28,7 @@ from servicelake.llm.vocabulary import PieceEncoder, broadcast_vocabulary, token
 CAPACITY = 4096
 WINDOWS = 48     # windows balanced at a time
 FILLING = 1 / 32  # share of a block's tokens that is cut to fit the gaps
-BLOCK = 8 << 20
+BLOCK = 2 << 20  # bytes of text encoded at a time inside a task
 END_OF_DOCUMENT = 2
 
 
