@@ -12,6 +12,7 @@ import heapq
 import json
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from servicelake.llm.documents import column_blocks, packed_bytes, read_documents, text_bytes
-from servicelake.llm.vocabulary import PieceEncoder, broadcast_vocabulary, tokenizer_path
+from servicelake.llm.vocabulary import KNOWN_PIECES, PieceEncoder, broadcast_vocabulary, tokenizer_path
 
 BLOCK = 8 << 20
 # the split pattern of byte-level vocabularies
@@ -57,6 +58,8 @@ class BytePairs:
             self.texts[i] = bytes(letters[c] for c in token.removesuffix(word_end))
         for token, i in self.special.items():
             self.texts[i] = token.encode()
+        # a special token's id, or a word met before -> its ids as bytes
+        self.known: dict[int | str, bytes] = {i: i.to_bytes(4, "little") for i in self.special.values()}
 
     def _enter(self, index: dict[int, list], queue: list[int], left: np.ndarray, symbols: np.ndarray, after: np.ndarray) -> None:
         """Add the pairs that begin at ``left`` to the index, those that have a rank."""
@@ -124,10 +127,12 @@ class BytePairs:
             for i, part in enumerate(self.split_special.split(piece)):
                 own.extend([self.special[part]] if i % 2 else words_of(part))
             parts.append(own)
-        words = list({w for own in parts for w in own if w.__class__ is str})
-        ids = dict(zip(words, self.encode_words(words)))
-        ids.update((i, i.to_bytes(4, "little")) for i in self.special.values())
-        return [b"".join([ids[w] for w in own]) for own in parts]
+        if len(self.known) > KNOWN_PIECES:
+            self.known = {i: i.to_bytes(4, "little") for i in self.special.values()}
+        words = list(set(chain.from_iterable(parts)).difference(self.known))
+        self.known.update(zip(words, self.encode_words(words)))
+        ids = self.known.__getitem__
+        return [ids(own[0]) if len(own) == 1 else b"".join(map(ids, own)) for own in parts]
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")

@@ -43,11 +43,12 @@ class PieceEncoder:
         if len(self._known) > KNOWN_PIECES:
             self._known = {}
         cut = [t.split(" ") if len(t.split()) == t.count(" ") + t.count("\n") + 1 else [t] for t in texts]
-        starts = self._encode([pieces.pop(0) for pieces in cut])
+        starts = [pieces.pop(0) for pieces in cut]
         new: set[str] = set()
         for pieces in cut:
             new.update(filterfalse(self._known.__contains__, pieces))
         fresh = list(new)
-        self._known.update(zip(fresh, self._encode([" " + x for x in fresh])))
+        coded = self._encode(starts + [" " + x for x in fresh])  # at once, as each call goes through all merges
+        self._known.update(zip(fresh, coded[len(starts):]))
         ids = self._known.__getitem__
-        return [start + b"".join(map(ids, pieces)) for start, pieces in zip(starts, cut)]
+        return [start + b"".join(map(ids, pieces)) for start, pieces in zip(coded, cut)]

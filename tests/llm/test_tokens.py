@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from servicelake.llm.bytepairs import encode_and_decode
-from servicelake.llm.packing import even_windows, pack
-from servicelake.llm.vocabulary import tokenizer_path
+from servicelake.llm.bytepairs import BytePairs, encode_and_decode
+from servicelake.llm.packing import _words, even_windows, pack
+from servicelake.llm.vocabulary import PieceEncoder, tokenizer_path
 
 ODD = [None, "", " ", "\n", "a", "aaaaaaaaa aaaa", "  two  blanks ", "tab\t and others x", "it's WE'LL 123 45",
        "mixed <|endoftext|> in<|endoftext|><|startoftext|>text", "é ́x ẛ̣ İstanbul ΟΔΟΣ", "x" * 3000, "日本語 🙂🙂 \x1c\x1d z",
@@ -70,3 +70,14 @@ def test_no_rows(documents):
     none = documents(["a"]).limit(0)
     assert pack(none, tokenizer_path("word_bpe_49k.json")).count() == 0
     assert encode_and_decode(none, tokenizer_path("byte_bpe_50k.json")).count() == 0
+
+
+def test_a_block_is_encoded_in_one_pass_and_no_word_twice(monkeypatch):
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        pairs = BytePairs(f.read())
+    passes, encode_words = [], pairs.encode_words
+    monkeypatch.setattr(pairs, "encode_words", lambda words: passes.append(sorted(words)) or encode_words(words))
+    encode = PieceEncoder(lambda pieces: pairs.encode_pieces(pieces, _words))
+    first, second = encode(["one two"]), encode(["two, one three"])
+    assert passes == [["one", "two"], [",", "three"]]
+    assert second[0].startswith(encode(["two,"])[0]) and first[0] == encode(["one"])[0] + encode(["two"])[0]
