@@ -14,7 +14,7 @@ The hourly volume uses Spark's own streaming state store (dedup, then count).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from servicelake.operators.incremental import merge_upsert
@@ -24,7 +24,7 @@ from servicelake.plans.histories import batch_runs
 from servicelake.plans.quality import staging_row_rules
 from servicelake.plans.staging import stage_requests
 from servicelake.schema import RAW_SCHEMA, STAGE_COLUMNS
-from servicelake.session import scratch_path
+from servicelake.session import scratch_path, write_table
 from servicelake.sources.buckets import bucket_count
 from servicelake.sources.tables import read_raw
 from servicelake.streaming.state import EpochState
@@ -41,11 +41,24 @@ def land_raw_store(raw: DataFrame, store_dir: str) -> str:
     so years of daily batches that land together are few files; a large batch spans several of them."""
     store = store_dir.rstrip("/")
     batch_runs(raw).write.mode("overwrite").parquet(f"{store}/manifest")
-    ranges = raw.repartitionByRange(bucket_count(raw.sparkSession), "batch_id", "sr_number")
-    ranges.write.mode("overwrite").parquet(f"{store}/rows")
+    in_file_order(raw, bucket_count(raw.sparkSession)).write.mode("overwrite").parquet(f"{store}/rows")
     return store
 
 
+def in_file_order(raw: DataFrame, files: int) -> DataFrame:
+    """The rows in ``files`` partitions of about equal size, each a range of batches.
+
+    The ranges follow from the number of rows per batch, so only the batch column is read to find them."""
+    sizes = raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = F.sum("_rows").over(Window.orderBy("batch_id"))  # one row per batch
+    places = sizes.select(F.col("batch_id").alias("_batch"), "_rows", (upto - F.col("_rows")).alias("_before"),
+                          F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    stored = write_table(places, scratch_path(raw.sparkSession, "batch-places"))  # small, and known to be when planning
+    placed = raw.join(stored, raw.batch_id.eqNullSafe(F.col("_batch")))
+    place = F.col("_before") + F.pmod(F.xxhash64("sr_number"), F.col("_rows"))
+    return placed.repartitionById(files, F.floor(place * files / F.col("_all")).cast("int")).select(*raw.columns)
+
+
 def raw_stream(spark: SparkSession, store: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     return (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(f"{store}/rows"))
@@ -66,7 +79,7 @@ def manifest(rows: DataFrame, store: str) -> DataFrame:
 
 
 def run_stream(stream: DataFrame, step, checkpoint: str, mode: str = "append") -> None:
-    """Apply ``step(rows, epoch)`` to each micro-batch until the stream is used up. Its files are read once."""
+    """Apply ``step(rows, epoch)`` to each micro-batch until the stream is used up. The rows are computed once."""
     def apply(rows: DataFrame, epoch: int) -> None:
         rows.persist()
         try:
@@ -74,6 +87,22 @@ def run_stream(stream: DataFrame, step, checkpoint: str, mode: str = "append") -
         finally:
             rows.unpersist()
 
+    _run(stream, apply, checkpoint, mode)
+
+
+def run_raw_stream(spark: SparkSession, store: str, step, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Apply ``step(rows, epoch)`` to each micro-batch of landed rows until the stream is used up.
+
+    The stream itself carries only the names of a micro-batch's files. ``rows`` is a table over them, so each
+    use reads just the columns it needs, and a large history need not fit into memory."""
+    def apply(names: DataFrame, epoch: int) -> None:
+        files = [f"{store}/rows/{r['file_name']}" for r in names.distinct().collect()]
+        step(spark.read.schema(RAW_SCHEMA).parquet(*files) if files else spark.createDataFrame([], RAW_SCHEMA), epoch)
+
+    _run(raw_stream(spark, store, files_per_trigger).select("_metadata.file_name"), apply, checkpoint, "append")
+
+
+def _run(stream: DataFrame, apply, checkpoint: str, mode: str) -> None:
     q = (stream.writeStream.outputMode(mode).foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -135,7 +164,7 @@ def run_current_state(spark: SparkSession, store: str, root: str, files_per_trig
 
     def step(df: DataFrame, epoch: int) -> None:
         before = st.last_committed(before=epoch)
-        keys = stage_requests(df).select("sr_number").where(F.col("sr_number").isNotNull()).distinct()
+        keys = st.write("changed", stage_requests(df).select("sr_number").where(F.col("sr_number").isNotNull()).distinct(), epoch)
         touched = {r["bucket"] for r in keys.select(st.bucket_of(F.col("sr_number")).alias("bucket")).distinct().collect()}
         newest = st.newest(before)
         stored = st.contents("current", schema, {b: e for b, e in newest.items() if b in touched})
@@ -146,7 +175,7 @@ def run_current_state(spark: SparkSession, store: str, root: str, files_per_trig
         st.write("alerts", update_alerts(st.read("alerts", before, ALERT_SCHEMA), prev, cur, keys), epoch)
         st.commit(epoch, touched)
 
-    run_stream(raw_stream(spark, store, files_per_trigger), step, f"{root}/checkpoint")
+    run_raw_stream(spark, store, step, f"{root}/checkpoint", files_per_trigger)
     return st
 
 
@@ -235,6 +264,6 @@ def streaming_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         st.write("reports", prev.unionByName(batch_rule_counts(df)), epoch)
         st.commit(epoch)
 
-    run_stream(raw_stream(spark, store), step, f"{root}/checkpoint")
+    run_raw_stream(spark, store, step, f"{root}/checkpoint")
     reports = st.final("reports", BATCH_QUALITY_SCHEMA)
     return reports.groupBy("batch_id", "rule").agg(F.sum("failures").cast("long").alias("failures"))

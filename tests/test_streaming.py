@@ -14,7 +14,9 @@ from servicelake.plans.histories import batch_runs, request_history
 from servicelake.plans.warehouse import Warehouse
 from servicelake.schema import RAW_SCHEMA
 from servicelake.sources.tables import read_raw, read_seed
-from servicelake.streaming.jobs import UnknownBatchError, staged_schema, land_raw_store, manifest, run_current_state
+from servicelake.streaming.jobs import (
+    UnknownBatchError, land_raw_store, manifest, run_current_state, run_raw_stream, staged_schema,
+)
 from servicelake.streaming.refresh import (
     FACT_SCHEMA, REQUEST_HISTORY_SCHEMA, apply_history, run_refresh, run_request_history, store_arrival,
 )
@@ -133,3 +135,16 @@ def test_many_small_batches_land_in_few_files(spark, tmp_path):
     store = land_raw_store(rows, str(tmp_path))
     landed = spark.read.schema(RAW_SCHEMA).parquet(f"{store}/rows")
     assert len(landed.inputFiles()) <= 8 and same_rows(landed, rows)
+
+
+def test_a_micro_batch_is_a_table_over_its_files(spark, tmp_path):
+    rows = made_up_rows(spark, [f"SR{i}" for i in range(60)] + [None], "a", "2024-01-01 00:00:00")
+    store, seen = land_raw_store(rows, str(tmp_path / "store")), []
+
+    def step(batch, epoch):
+        assert not batch.storageLevel.useMemory
+        seen.append((batch.inputFiles(), batch.count()))
+
+    run_raw_stream(spark, store, step, str(tmp_path / "checkpoint"), files_per_trigger=3)
+    files = [f for names, _ in seen for f in names]
+    assert len(seen) > 1 and len(files) == len(set(files)) and sum(n for _, n in seen) == 61
