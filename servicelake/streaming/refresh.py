@@ -35,7 +35,7 @@ from servicelake.schema import (
 from servicelake.session import scratch_path
 from servicelake.sources.tables import read_raw, read_seed
 from servicelake.streaming.jobs import (
-    FILES_PER_TRIGGER, land_raw_store, manifest, raw_stream, run_stream,
+    FILES_PER_TRIGGER, land_raw_store, manifest, run_raw_stream,
 )
 from servicelake.streaming.state import NO_REQUEST, EpochState
 
@@ -134,7 +134,7 @@ def run_request_history(spark: SparkSession, store: str, root: str, files_per_tr
         apply_history(st, arrival, epoch)
         st.commit(epoch, arrival.touched)
 
-    run_stream(raw_stream(spark, store, files_per_trigger), step, f"{root}/checkpoint")
+    run_raw_stream(spark, store, step, f"{root}/checkpoint", files_per_trigger)
     return st
 
 
@@ -174,7 +174,7 @@ def run_refresh(spark: SparkSession, store: str, seed: DataFrame, root: str, fil
             dims={"dim_ward": wards, "dim_service_type": dst, "dim_location": dl, "dim_date": calendar}), epoch)
         st.commit(epoch, arrival.touched)
 
-    run_stream(raw_stream(spark, store, files_per_trigger), step, f"{root}/checkpoint")
+    run_raw_stream(spark, store, step, f"{root}/checkpoint", files_per_trigger)
     return st
 
 
