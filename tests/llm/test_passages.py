@@ -51,6 +51,30 @@ def test_long_texts_are_read_in_slices(documents, monkeypatch):
     assert got == {k: v[1] for k, v in cut_by_counting(texts, 90).items()}
 
 
+@pytest.mark.parametrize("crowded, block, width, counted", [(2000, 1 << 19, 100, 50), (3, 1 << 19, 100, 50), (2000, 300, 90, 64), (3, 300, 130, 40)])
+def test_shorter_repeats_are_counted_beside_the_cut(documents, monkeypatch, crowded, block, width, counted):
+    monkeypatch.setattr(passages, "CROWDED", crowded)
+    monkeypatch.setattr(passages, "BLOCK", block)
+    texts = sample_texts(7)
+    texts += [f"{a} {texts[30][:75]} {b}" for a, b in (("fg" * 9, "gh" * 20), ("hf" * 50, ""), ("", "hg" * 9), ("gf", "fh" * 70))]
+    texts += [f"{t[:60]}{i}{texts[31][:80]}" for i, t in enumerate(texts[:8])]
+    cut, short = cut_by_counting(texts, width), cut_by_counting(texts, counted)
+    assert sum(short[k][1] > 0 == cut[k][1] for k in cut) > 3
+    rows = passages.cut_repeats(documents(texts), width, counted=counted).collect()
+    assert {r.carried.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept), r.n_repeated) for r in rows} \
+        == {k: (*cut[k], short[k][1]) for k in cut}
+
+
+def test_a_repeated_passage_too_short_to_be_cut_is_counted(spark, documents, tmp_path):
+    rng = random.Random(11)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    passage = words(55)  # 329 bytes
+    documents([f"{words(30)} {passage}", f"{passage} {words(30)}", words(90)]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in passages.repeated_passages(spark, str(tmp_path)).collect()}
+    assert [rows[k].n_removed for k in range(3)] == [0, 0, 0]
+    assert [rows[k].n_repeated for k in range(3)] == [329, 329, 0]
+
+
 def test_no_rows(documents, spark):
     assert passages.cut_repeats(documents(["a"]).limit(0)).count() == 0
 
